@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vectorlake import catalog
+from vectorlake.session import spark_job
 from vectorlake.functions import crs
 from vectorlake.functions import geometry as geo
 
@@ -111,29 +112,36 @@ def _facts(spark, data_dir):
     return _feature_facts(catalog.read_table(spark, data_dir, "stored_features"))
 
 
+@spark_job
 def spatial_extent_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spatial_extent(_facts(spark, data_dir))
 
 
+@spark_job
 def feature_density_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_density(_facts(spark, data_dir))
 
 
+@spark_job
 def density_grid_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return density_grid(_facts(spark, data_dir))
 
 
+@spark_job
 def feature_statistics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_statistics(catalog.read_table(spark, data_dir, "stored_features"))
 
 
+@spark_job
 def layer_geometry_type_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return layer_geometry_type(_facts(spark, data_dir), catalog.layers(spark, data_dir))
 
 
+@spark_job
 def layer_overview_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return layer_overview(_facts(spark, data_dir))
 
 
+@spark_job
 def crs_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return crs_report(catalog.layers(spark, data_dir))

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vectorlake import catalog
+from vectorlake.session import spark_job
 from vectorlake.functions import properties as props
 
 SAMPLE_SIZE = 10
@@ -217,41 +218,51 @@ def _profile(spark: SparkSession, data_dir: str) -> LayerProfile:
     return LayerProfile(catalog.read_table(spark, data_dir, "stored_features"))
 
 
+@spark_job
 def attribute_completeness_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return attribute_completeness(_profile(spark, data_dir))
 
 
+@spark_job
 def data_quality_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return data_quality_profile(_profile(spark, data_dir))
 
 
+@spark_job
 def dataset_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return dataset_summary(_profile(spark, data_dir))
 
 
+@spark_job
 def column_samples_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return column_samples(_profile(spark, data_dir))
 
 
+@spark_job
 def common_terms_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return common_terms(column_samples(_profile(spark, data_dir)))
 
 
+@spark_job
 def key_attributes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return key_attributes(_profile(spark, data_dir))
 
 
+@spark_job
 def column_modes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return column_modes(_profile(spark, data_dir))
 
 
+@spark_job
 def approx_attribute_cardinality_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_attribute_cardinality(_profile(spark, data_dir))
 
 
+@spark_job
 def catalog_layer_attributes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog_layer_attributes(_profile(spark, data_dir))
 
 
+@spark_job
 def mixed_type_attributes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixed_type_attributes(_profile(spark, data_dir))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import uuid
 
 from pyspark.sql import SparkSession
@@ -38,6 +39,15 @@ def apply_session_defaults(spark: SparkSession) -> None:
             spark.conf.set(key, value)
 
 
+def spark_job(fn):
+    """Mark a job of (spark, data_dir, ...): applies the session settings it relies on."""
+    @functools.wraps(fn)
+    def run(spark: SparkSession, *args, **kwargs):
+        apply_session_defaults(spark)
+        return fn(spark, *args, **kwargs)
+    return run
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
@@ -50,7 +60,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for checkpoints")
+        # Without a named folder, use one below the warehouse, which a cluster
+        # keeps on shared storage.
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse").rstrip("/")
+        configured = f"{warehouse}/_vectorlake_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
