@@ -150,3 +150,96 @@ def point_in_ring_crossings(px: Column, py: Column, r: Column) -> Column:
 
     return F.when(n >= 3, F.aggregate(F.sequence(F.lit(0), n - 1), F.lit(0), lambda acc, i: acc + crosses(i))) \
         .otherwise(F.lit(0))
+
+
+def _ring_moments(r: Column, o: Column) -> Column:
+    """struct<a, mx, my>: signed area and first moments of a ring about ``o``."""
+    n = F.size(r)
+
+    def step(acc, i):
+        p, q = r[i], r[(i + 1) % n]
+        px, py = p["x"] - o["x"], p["y"] - o["y"]
+        qx, qy = q["x"] - o["x"], q["y"] - o["y"]
+        cross = px * qy - qx * py
+        return F.struct((acc["a"] + cross / 2).alias("a"), (acc["mx"] + (px + qx) * cross / 6).alias("mx"),
+                        (acc["my"] + (py + qy) * cross / 6).alias("my"))
+
+    zero = F.struct(F.lit(0.0).alias("a"), F.lit(0.0).alias("mx"), F.lit(0.0).alias("my"))
+    return F.when(n >= 3, F.aggregate(F.sequence(F.lit(0), n - 1), zero, step)).otherwise(zero)
+
+
+def _segment_moments(r: Column, o: Column) -> Column:
+    """struct<l, mx, my>: length and length-weighted midpoint sums about ``o``."""
+    n = F.size(r)
+
+    def step(acc, i):
+        p, q = r[i - 1], r[i]
+        seg = F.hypot(q["x"] - p["x"], q["y"] - p["y"])
+        return F.struct((acc["l"] + seg).alias("l"),
+                        (acc["mx"] + seg * ((p["x"] + q["x"]) / 2 - o["x"])).alias("mx"),
+                        (acc["my"] + seg * ((p["y"] + q["y"]) / 2 - o["y"])).alias("my"))
+
+    zero = F.struct(F.lit(0.0).alias("l"), F.lit(0.0).alias("mx"), F.lit(0.0).alias("my"))
+    return F.when(n >= 2, F.aggregate(F.sequence(F.lit(1), n - 1), zero, step)).otherwise(zero)
+
+
+def centroid_moments(g: Column, o: Column) -> Column:
+    """struct of the sums a centroid needs, each computed once: polygon area and
+    moments (holes subtracted), line length and moments, vertex count and sums,
+    all about the origin ``o``; plus ``ok`` (non-null, non-empty, finite)."""
+    verts = vertices(g)
+
+    def part_moments(p):
+        def signed(k, r):
+            m = _ring_moments(r, o)
+            sign = F.signum(m["a"])
+            s = F.when(k == 0, sign).otherwise(-sign)
+            return F.struct((m["a"] * s).alias("a"), (m["mx"] * s).alias("mx"), (m["my"] * s).alias("my"))
+        return F.transform(p["rings"], lambda r, k: signed(k, r))
+
+    def add3(x, y, z):
+        return lambda acc, m: F.struct((acc[x] + m[x]).alias(x), (acc[y] + m[y]).alias(y), (acc[z] + m[z]).alias(z))
+
+    ring_moms = F.flatten(F.transform(F.filter(g["parts"], lambda p: p["dim"] == 2), part_moments))
+    zero_a = F.struct(F.lit(0.0).alias("a"), F.lit(0.0).alias("mx"), F.lit(0.0).alias("my"))
+    area = F.aggregate(ring_moms, zero_a, add3("a", "mx", "my"))
+    line_rings = F.flatten(F.transform(F.filter(g["parts"], lambda p: p["dim"] >= 1), lambda p: p["rings"]))
+    zero_l = F.struct(F.lit(0.0).alias("l"), F.lit(0.0).alias("mx"), F.lit(0.0).alias("my"))
+    seg = F.aggregate(F.transform(line_rings, lambda r: _segment_moments(r, o)), zero_l, add3("l", "mx", "my"))
+    zero_v = F.struct(F.lit(0.0).alias("n"), F.lit(0.0).alias("sx"), F.lit(0.0).alias("sy"))
+    vsum = F.aggregate(verts, zero_v, lambda acc, v: F.struct(
+        (acc["n"] + 1).alias("n"), (acc["sx"] + (v["x"] - o["x"])).alias("sx"),
+        (acc["sy"] + (v["y"] - o["y"])).alias("sy")))
+    ok = g.isNotNull() & (F.coalesce(F.size(verts), F.lit(0)) > 0) & all_finite(g)
+    return F.struct(area.alias("area"), seg.alias("seg"), vsum.alias("v"), ok.alias("ok"))
+
+
+def centroid_from_moments(m: Column, o: Column) -> Column:
+    area, seg, v = m["area"], m["seg"], m["v"]
+    x = (F.when(area["a"] > 0, o["x"] + area["mx"] / area["a"])
+         .when(seg["l"] > 0, o["x"] + seg["mx"] / seg["l"])
+         .otherwise(o["x"] + v["sx"] / v["n"]))
+    y = (F.when(area["a"] > 0, o["y"] + area["my"] / area["a"])
+         .when(seg["l"] > 0, o["y"] + seg["my"] / seg["l"])
+         .otherwise(o["y"] + v["sy"] / v["n"]))
+    return F.when(m["ok"], F.struct(x.alias("x"), y.alias("y"))) \
+        .otherwise(F.struct(F.lit(None).cast("double").alias("x"), F.lit(None).cast("double").alias("y")))
+
+
+def with_centroid(df, geometry: str = "geometry", name: str = "centroid"):
+    """Add ``name``: area-weighted centroid of polygon parts (holes subtracted);
+    else the length-weighted mean of segment midpoints; else the vertex mean;
+    NULL for NULL, empty or non-finite geometry.
+
+    Three projections: the origin vertex, then the moment sums, then the
+    centroid, so each sum is computed once per row and lambdas only read
+    plain columns.
+    """
+    staged = df.withColumn("_origin", try_first_vertex(F.col(geometry)))
+    staged = staged.withColumn("_moments", centroid_moments(F.col(geometry), F.col("_origin")))
+    return staged.withColumn(name, centroid_from_moments(F.col("_moments"), F.col("_origin"))) \
+        .drop("_origin", "_moments")
+
+
+def try_first_vertex(g: Column) -> Column:
+    return F.try_element_at(vertices(g), F.lit(1))

@@ -17,11 +17,14 @@ from vectorlake.functions.geojson import geometry_json
 from vectorlake.operators.profile import LayerProfile
 from vectorlake.session import spark_job
 
-NULL_VARIANT = F.lit(None).cast("variant")
+
+
+def _null_variant():
+    return F.lit(None).cast("variant")
 
 
 def _clean_value(v):
-    return F.when(props.value_kind(v).isNull(), NULL_VARIANT).otherwise(v)
+    return F.when(props.value_kind(v).isNull(), _null_variant()).otherwise(v)
 
 
 def _non_finite(v):
@@ -58,7 +61,7 @@ def pack_properties(p: LayerProfile) -> DataFrame:
     feats = p.features.select("id", "layer_id", "properties").join(lists, "layer_id", "left")
     mv = props.variant_map(F.col("properties"))
     attrs = F.coalesce(F.col("attributes"), F.array().cast("array<string>"))
-    values = F.transform(attrs, lambda k: F.when(mv.isNull(), NULL_VARIANT)
+    values = F.transform(attrs, lambda k: F.when(mv.isNull(), _null_variant())
                          .otherwise(_clean_value(F.try_element_at(mv, k))))
     return feats.select("id", "layer_id", F.to_json(F.map_from_arrays(attrs, values)).alias("packed"))
 
