@@ -243,3 +243,73 @@ def with_centroid(df, geometry: str = "geometry", name: str = "centroid"):
 
 def try_first_vertex(g: Column) -> Column:
     return F.try_element_at(vertices(g), F.lit(1))
+
+
+# -- segment predicates for spatial joins ------------------------------------------------
+SEGMENT_DDL = "array<struct<ax:double,ay:double,bx:double,by:double>>"
+
+
+def segments(g: Column, min_dim: int = 1) -> Column:
+    """All segments (ax, ay, bx, by) of line parts and polygon rings with dim >= min_dim."""
+    rs = F.flatten(F.transform(F.filter(g["parts"], lambda p: p["dim"] >= min_dim), lambda p: p["rings"]))
+    return F.flatten(F.transform(rs, lambda r: F.transform(
+        F.filter(F.sequence(F.lit(0), F.size(r) - 2), lambda i: F.size(r) >= 2),
+        lambda i: F.struct(r[i]["x"].alias("ax"), r[i]["y"].alias("ay"),
+                           r[i + 1]["x"].alias("bx"), r[i + 1]["y"].alias("by")))))
+
+
+def _cross(ox, oy, ax, ay, bx, by):
+    return (ax - ox) * (by - oy) - (ay - oy) * (bx - ox)
+
+
+def point_on_segment(px: Column, py: Column, s: Column) -> Column:
+    return ((_cross(s["ax"], s["ay"], s["bx"], s["by"], px, py) == 0)
+            & (px >= F.least(s["ax"], s["bx"])) & (px <= F.greatest(s["ax"], s["bx"]))
+            & (py >= F.least(s["ay"], s["by"])) & (py <= F.greatest(s["ay"], s["by"])))
+
+
+def crossings(px: Column, py: Column, segs: Column) -> Column:
+    """Number of segments a rightward ray from (px, py) crosses."""
+    def hit(s):
+        straddles = (s["ay"] > py) != (s["by"] > py)
+        x_at = s["ax"] + (py - s["ay"]) * (s["bx"] - s["ax"]) / (s["by"] - s["ay"])
+        return F.when(straddles & (px < x_at), 1).otherwise(0)
+    return F.aggregate(segs, F.lit(0), lambda acc, s: acc + hit(s))
+
+
+def point_in_area(px: Column, py: Column, polygon_segs: Column) -> Column:
+    """Strictly inside the area bounded by polygon ring segments (even-odd rule):
+    on a boundary segment counts as outside."""
+    on_edge = F.exists(polygon_segs, lambda s: point_on_segment(px, py, s))
+    return ~on_edge & (crossings(px, py, polygon_segs) % 2 == 1)
+
+
+def _point_segment_distance(px, py, s):
+    dx, dy = s["bx"] - s["ax"], s["by"] - s["ay"]
+    len2 = dx * dx + dy * dy
+    t = F.when(len2 > 0, F.greatest(F.lit(0.0), F.least(F.lit(1.0), ((px - s["ax"]) * dx + (py - s["ay"]) * dy) / len2))) \
+        .otherwise(F.lit(0.0))
+    return F.hypot(px - (s["ax"] + t * dx), py - (s["ay"] + t * dy))
+
+
+def _segments_touch(s: Column, t: Column) -> Column:
+    d1 = _cross(s["ax"], s["ay"], s["bx"], s["by"], t["ax"], t["ay"])
+    d2 = _cross(s["ax"], s["ay"], s["bx"], s["by"], t["bx"], t["by"])
+    d3 = _cross(t["ax"], t["ay"], t["bx"], t["by"], s["ax"], s["ay"])
+    d4 = _cross(t["ax"], t["ay"], t["bx"], t["by"], s["bx"], s["by"])
+    proper = (d1 * d2 < 0) & (d3 * d4 < 0)
+    return (proper | point_on_segment(t["ax"], t["ay"], s) | point_on_segment(t["bx"], t["by"], s)
+            | point_on_segment(s["ax"], s["ay"], t) | point_on_segment(s["bx"], s["by"], t))
+
+
+def segment_distance(s: Column, t: Column) -> Column:
+    """Euclidean distance between two segments (0 when they meet)."""
+    d = F.least(_point_segment_distance(s["ax"], s["ay"], t), _point_segment_distance(s["bx"], s["by"], t),
+                _point_segment_distance(t["ax"], t["ay"], s), _point_segment_distance(t["bx"], t["by"], s))
+    return F.when(_segments_touch(s, t), F.lit(0.0)).otherwise(d)
+
+
+def part_anchors(g: Column) -> Column:
+    """First vertex of every part (one point per polygon or line part)."""
+    return F.transform(F.filter(g["parts"], lambda p: F.size(p["rings"]) > 0),
+                       lambda p: p["rings"][0][0])
