@@ -53,9 +53,9 @@ def invalid_geometries(features: DataFrame) -> DataFrame:
 
 
 def _repairs(batches):
-    schema = pa.schema([("id", pa.int64()), ("geometry", GEOM_ARROW), ("repaired", pa.bool_()),
-                        ("flagged", pa.bool_())])
     for b in batches:
+        schema = pa.schema([("id", b.schema.field("id").type), ("geometry", GEOM_ARROW), ("repaired", pa.bool_()),
+                            ("flagged", pa.bool_())])
         out = []
         for r in b.to_pylist():
             g, repaired, flagged = planar.repair(r["geometry"])
@@ -67,8 +67,9 @@ def repair_column_frame(df: DataFrame) -> DataFrame:
     """(id, geometry, repaired, flagged) for every row of ``df`` (id, geometry, ...)."""
     g = F.col("geometry")
     needs = g.isNotNull() & (_needs_python(g) | ~geo.all_finite(g)) & F.exists(g["parts"], lambda p: p["dim"] >= 1)
+    id_type = df.schema["id"].dataType.simpleString()
     python_side = df.where(needs).select("id", "geometry").mapInArrow(
-        _repairs, f"id bigint, geometry {GEOM_DDL}, repaired boolean, flagged boolean")
+        _repairs, f"id {id_type}, geometry {GEOM_DDL}, repaired boolean, flagged boolean")
     non_finite_points = (~geo.all_finite(g)) & g.isNotNull()
     jvm_side = df.where(~F.coalesce(needs, F.lit(False))).select(
         "id", "geometry", F.lit(False).alias("repaired"), F.coalesce(non_finite_points, F.lit(False)).alias("flagged"))
