@@ -40,12 +40,16 @@ def _stop_words() -> list[str]:
     return StopWordsRemover.loadDefaultStopWords("english")
 
 
-@pandas_udf("string")
-def format_fixed(values: pd.Series, digits: pd.Series) -> pd.Series:
-    """Fixed-point text correctly rounded from the exact binary value."""
+def _format_fixed(values: pd.Series, digits: pd.Series) -> pd.Series:
     return pd.Series([None if v is None or pd.isna(v) else f"{v:.{int(d)}f}" for v, d in zip(values, digits)])
 
 
+def format_fixed(value, digits) -> F.Column:
+    """Fixed-point text correctly rounded from the exact binary value (a small
+    vectorized helper, used on one row per layer)."""
+    return pandas_udf(_format_fixed, "string")(value, digits)
+
+
 # -- naming ---------------------------------------------------------------------------------
 def score_name_columns(p: profile.LayerProfile) -> DataFrame:
     """Per attribute a name score in tenths: per lower-cased header word +10 if a
