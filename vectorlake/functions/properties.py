@@ -32,18 +32,22 @@ def text_map(props: Column) -> Column:
     return F.from_json(props, TEXT_MAP)
 
 
-def value_kind(v: Column) -> Column:
+def value_kind(v: Column, raw: Column | None = None) -> Column:
     """JSON kind of a variant value; NULL for null, NaN and infinities.
 
-    Integer tokens (no fraction or exponent) are ``integer``; other numbers
-    are ``double``.
+    With the value's JSON text ``raw``, integer tokens (no fraction or
+    exponent) are ``integer`` and other numbers ``double`` (the variant
+    form alone stores 1.0 as an integral decimal).
     """
     t = F.schema_of_variant(v)
     d = F.try_variant_get(v, "$", "double")
     finite = ~F.isnan(d) & (F.abs(d) != F.lit(float("inf")))
+    is_number = t.rlike(r"^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL|DOUBLE|FLOAT)")
+    integral = raw.rlike(r"^-?[0-9]+$") if raw is not None else \
+        t.rlike(r"^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL\(\d+,0\))$")
     return (F.when(v.isNull() | (t == "VOID"), F.lit(None).cast("string"))
-            .when(t.rlike(r"^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL\(\d+,0\))$"), F.lit(KIND_INTEGER))
-            .when(t.rlike(r"^(DECIMAL|DOUBLE|FLOAT)"), F.when(finite, F.lit(KIND_DOUBLE)))
+            .when(is_number & integral, F.lit(KIND_INTEGER))
+            .when(is_number, F.when(finite, F.lit(KIND_DOUBLE)))
             .when(t == "STRING", F.lit(KIND_STRING))
             .when(t == "BOOLEAN", F.lit(KIND_BOOLEAN))
             .when(t.startswith("ARRAY"), F.lit(KIND_ARRAY))
@@ -106,7 +110,7 @@ def explode_values(features: DataFrame, keep: list[str] | None = None) -> DataFr
         F.map_keys("ms").alias("attribute"), F.map_values("ms").alias("raw"), F.map_values("mv").alias("v"))))
     base = zipped.select(*keep, (F.col("pos") + 1).alias("pos"), F.col("col.attribute").alias("attribute"),
                          F.col("col.raw").alias("raw"), F.col("col.v").alias("v"))
-    with_kind = base.withColumn("kind", value_kind(F.col("v")))
+    with_kind = base.withColumn("kind", value_kind(F.col("v"), F.col("raw")))
     kind, v, raw = F.col("kind"), F.col("v"), F.col("raw")
     return with_kind.select(
         *keep, "pos", "attribute", "kind",
