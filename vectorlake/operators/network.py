@@ -19,7 +19,7 @@ from vectorlake.functions import geometry as geo
 from vectorlake.functions.draws import unit_draw
 from vectorlake.operators.spatial_join import REGION_CELL, region_table
 from vectorlake.plans.store import with_sequence
-from vectorlake.session import checkpoint_dir, spark_job
+from vectorlake.session import checkpoint_counting, checkpoint_dir, spark_job
 
 TRIPS_PER_REGION = 100
 SEED = 42
@@ -45,8 +45,8 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
     spark = edges.sparkSession
     checkpoint_dir(spark)
     nodes = edges.select("g", F.col("a").alias("node")).union(edges.select("g", F.col("b").alias("node"))).distinct()
-    e = edges.where(F.col("a") != F.col("b")).select(
-        "g", F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint(eager=True)
+    e, n_edges = checkpoint_counting(edges.where(F.col("a") != F.col("b")).select(
+        "g", F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), F.lit(True))
     for _ in range(max_rounds):
         both = e.select("g", F.col("a").alias("u"), F.col("b").alias("v")).union(
             e.select("g", F.col("b").alias("u"), F.col("a").alias("v")))
@@ -61,10 +61,11 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
         m2 = down.groupBy("g", "u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
         small = down.join(m2, ["g", "u"]).select("g", F.col("v").alias("a"), F.col("m").alias("b")).union(
             m2.select("g", F.col("u").alias("a"), F.col("m").alias("b")))
-        small = small.where(F.col("a") != F.col("b")).select(
-            "g", F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint(eager=True)
-        changed = not (small.exceptAll(e).isEmpty() and e.exceptAll(small).isEmpty())
-        e = small
+        small, n_small = checkpoint_counting(small.where(F.col("a") != F.col("b")).select(
+            "g", F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), F.lit(True))
+        # Both are sets: equal sizes and no new edge means nothing changed.
+        changed = n_small != n_edges or not small.join(e, ["g", "a", "b"], "left_anti").isEmpty()
+        e, n_edges = small, n_small
         if not changed:
             break
     else:
@@ -128,30 +129,59 @@ def sample_trips(clipped: DataFrame, trips: int = TRIPS_PER_REGION, seed: int =
 
 def shortest_paths(graph: DataFrame, sources: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """Bellman-Ford from every (region, origin) at once over directed weighted
-    edges (region, u, v, w).  Returns (region, origin, node, dist, path)."""
-    spark = graph.sparkSession
-    checkpoint_dir(spark)
+    edges (region, u, v, w).  Returns (region, origin, node, dist, pred).
+
+    Each round relaxes only the frontier improved in the previous round.  The
+    state keeps one predecessor per (origin, node), so a round writes one small
+    reliable checkpoint that both ends the round and cuts the plan's lineage.
+    """
+    checkpoint_dir(graph.sparkSession)
+    keys = ["region", "origin", "node"]
+    edges = graph.withColumnRenamed("u", "node").checkpoint(eager=True)
     state = sources.select("region", "origin", F.col("origin").alias("node"), F.lit(0.0).alias("dist"),
-                           F.array(F.col("origin")).alias("path")).checkpoint(eager=True)
-    frontier = state
+                           F.lit(None).cast("long").alias("pred"), F.lit(True).alias("fresh")).checkpoint(eager=True)
     for _ in range(max_rounds):
-        if frontier.isEmpty():
-            return state
-        reached = frontier.join(graph.withColumnRenamed("u", "node"), ["region", "node"]).select(
+        frontier = state.where("fresh")
+        reached = frontier.join(edges, ["region", "node"]).select(
             "region", "origin", F.col("v").alias("node"), (F.col("dist") + F.col("w")).alias("dist"),
-            F.concat("path", F.array("v")).alias("path"))
-        best = reached.groupBy("region", "origin", "node").agg(
-            F.min_by(F.struct("dist", "path"), F.col("dist")).alias("b")).select(
-            "region", "origin", "node", F.col("b.dist").alias("dist"), F.col("b.path").alias("path"))
-        old = state.select("region", "origin", "node", F.col("dist").alias("old"))
-        improved = best.join(old, ["region", "origin", "node"], "left").where(
-            F.col("old").isNull() | (F.col("dist") < F.col("old"))).drop("old").checkpoint(eager=True)
-        state = state.join(improved.select("region", "origin", "node"), ["region", "origin", "node"], "left_anti") \
-            .unionByName(improved).checkpoint(eager=True)
-        frontier = improved
+            F.col("node").alias("pred"))
+        best = reached.groupBy(*keys).agg(F.min_by(F.struct("dist", "pred"), F.col("dist")).alias("b")) \
+            .select(*keys, F.col("b.dist").alias("new_dist"), F.col("b.pred").alias("new_pred"))
+        joined = state.join(best, keys, "full_outer")
+        better = F.col("new_dist").isNotNull() & (F.col("dist").isNull() | (F.col("new_dist") < F.col("dist")))
+        state, fresh = checkpoint_counting(joined.select(
+            *keys, F.when(better, F.col("new_dist")).otherwise(F.col("dist")).alias("dist"),
+            F.when(better, F.col("new_pred")).otherwise(F.col("pred")).alias("pred"),
+            better.alias("fresh")), F.col("fresh"))
+        if fresh == 0:
+            return state.drop("fresh")
     raise RuntimeError(f"shortest paths did not settle within {max_rounds} rounds")
 
 
+def trace_paths(ends: DataFrame, tree: DataFrame, hops_per_round: int = 16,
+                max_rounds: int = MAX_ROUNDS) -> DataFrame:
+    """Node paths from origin to each (region, trip_id, origin, destination) by
+    following predecessors; each job follows ``hops_per_round`` links."""
+    links = tree.select("region", "origin", F.col("node").alias("cur"), F.col("pred").alias("prev"))
+    walk = ends.select("region", "trip_id", "origin", F.col("destination").alias("cur"),
+                       F.array(F.col("destination")).alias("rev")).checkpoint(eager=True)
+    done = None
+    for _ in range(max_rounds):
+        for _hop in range(hops_per_round):
+            walk = walk.join(links, ["region", "origin", "cur"], "left").select(
+                "region", "trip_id", "origin",
+                F.coalesce(F.col("prev"), F.col("cur")).alias("cur"),
+                F.when(F.col("prev").isNotNull(), F.concat("rev", F.array("prev"))).otherwise(F.col("rev"))
+                .alias("rev"))
+        walk, open_walks = checkpoint_counting(walk, F.col("cur") != F.col("origin"))
+        finished = walk.where(F.col("cur") == F.col("origin"))
+        done = finished if done is None else done.unionByName(finished)
+        walk = walk.where(F.col("cur") != F.col("origin"))
+        if open_walks == 0:
+            return done.select("region", "trip_id", F.reverse("rev").alias("path"))
+    raise RuntimeError(f"paths did not close within {max_rounds} rounds")
+
+
 def routing_graph(clipped: DataFrame) -> DataFrame:
     """Directed edges weighted by the shortest non-null parallel edge."""
     return clipped.where(F.col("length").isNotNull()).groupBy("region", "u", "v").agg(F.min("length").alias("w"))
@@ -159,8 +189,11 @@ def routing_graph(clipped: DataFrame) -> DataFrame:
 
 def shortest_routes(clipped: DataFrame, trips: DataFrame) -> DataFrame:
     sources = trips.select("region", "origin").distinct()
-    paths = shortest_paths(routing_graph(clipped), sources)
-    return trips.join(paths.withColumnRenamed("node", "destination"), ["region", "origin", "destination"]).select(
+    tree = shortest_paths(routing_graph(clipped), sources)
+    reachable = trips.join(tree.select("region", "origin", F.col("node").alias("destination"), "dist"),
+                           ["region", "origin", "destination"])
+    paths = trace_paths(reachable.select("region", "trip_id", "origin", "destination"), tree)
+    return reachable.join(paths, ["region", "trip_id"]).select(
         "region", "trip_id", "dist", "path", (F.size("path") - 1).cast("int").alias("num_stops"),
         "speed_mph", "vehicle_type", "start_time")
 

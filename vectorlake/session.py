@@ -83,3 +83,14 @@ def store_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder name below the checkpoint folder for one run's output."""
     return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+
+def checkpoint_counting(df, condition):
+    """Reliable checkpoint of ``df`` that also returns how many rows meet
+    ``condition``, gathered while the checkpoint is written (no extra job)."""
+    from pyspark.sql import Observation
+    from pyspark.sql import functions as F
+    obs = Observation()
+    kept = df.observe(obs, F.count_if(condition).alias("n")).checkpoint(eager=True)
+    return kept, int(obs.get["n"] or 0)
