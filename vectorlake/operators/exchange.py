@@ -92,6 +92,14 @@ def features_as_geojson(features: DataFrame) -> DataFrame:
     return features.select("id", feature_json().alias("feature"))
 
 
+# What layer_features computes for layer 1, as SQL over the feature table (copies are exact).
+LAYER_FEATURES_SQL = """
+SELECT DISTINCT id, layer_id, geometry, properties, created_at
+FROM stored_features
+WHERE layer_id = 1
+"""
+
+
 def layer_features(raw_features: DataFrame, layer_id: int) -> DataFrame:
     """All distinct features of one layer; the filter reaches the scan."""
     one = raw_features.where(F.col("layer_id") == F.lit(layer_id))

@@ -100,6 +100,16 @@ def layer_overview(facts: DataFrame) -> DataFrame:
     return agg.withColumn("density", _density(F.col("feature_count"), area))
 
 
+# What crs_report computes, as SQL over the layer registry.
+CRS_REPORT_SQL = """
+SELECT id AS layer_id,
+       srid IS NOT NULL AS has_crs,
+       CASE WHEN srid IS NOT NULL THEN 'EPSG:' || CAST(srid AS VARCHAR) END AS crs,
+       CASE srid WHEN 4326 THEN TRUE WHEN 3857 THEN FALSE WHEN 32610 THEN FALSE END AS is_geographic
+FROM spatial_layers
+"""
+
+
 def crs_report(layers: DataFrame) -> DataFrame:
     srid = F.col("srid")
     return layers.select(

@@ -253,6 +253,15 @@ def delete_layers(store: LayerStore, requests: DataFrame) -> DataFrame:
     return report
 
 
+# What table_counts reports for a store seeded with the input registry and features.
+TABLE_COUNTS_SQL = """
+SELECT 'spatial_layers' AS table_name, COUNT(*) AS row_count, COUNT(DISTINCT id) AS distinct_ids FROM spatial_layers
+UNION ALL SELECT 'stored_features', COUNT(*), COUNT(DISTINCT id) FROM stored_features
+UNION ALL SELECT 'layer_attributes', 0, 0
+UNION ALL SELECT 'upload_history', 0, 0
+"""
+
+
 def table_counts(store: LayerStore) -> DataFrame:
     spark = store.spark
     frames = []
