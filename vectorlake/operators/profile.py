@@ -260,7 +260,18 @@ def approx_attribute_cardinality_job(spark: SparkSession, data_dir: str) -> Data
 
 @spark_job
 def catalog_layer_attributes_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return catalog_layer_attributes(_profile(spark, data_dir))
+    """Fill the store's layer_attributes table and return the catalog rows."""
+    from vectorlake.plans.store import seeded_store, with_sequence
+    cat = catalog_layer_attributes(_profile(spark, data_dir))
+    store = seeded_store(spark, data_dir)
+    rows = with_sequence(cat.select("layer_id", "position", F.col("attribute").alias("name"), "attribute_type",
+                                    F.lit(None).cast("string").alias("description")),
+                         ["layer_id", "position"], 1, "id")
+    store.overwrite("layer_attributes", rows.drop("position"))
+    return store.read("layer_attributes").join(
+        cat.select("layer_id", F.col("attribute").alias("name"), "position"), ["layer_id", "name"]).select(
+        "layer_id", F.col("position").cast("int").alias("position"), F.col("name").alias("attribute"),
+        "attribute_type")
 
 
 @spark_job

@@ -196,9 +196,25 @@ def simplify_layer_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return simplify_layer(_raw(spark, data_dir))
 
 
+def write_normalized(normalized: DataFrame, out_dir: str) -> DataFrame:
+    """Write kept features partitioned by layer and rejected rows with their
+    reason to a quarantine folder; return what was written."""
+    spark = normalized.sparkSession
+    normalized.where(~F.col("rejected")).drop("rejected", "reason").write.mode("errorifexists") \
+        .partitionBy("layer_id").parquet(f"{out_dir}/features")
+    normalized.where(F.col("rejected")).write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
+    kept = spark.read.parquet(f"{out_dir}/features").select(
+        "id", "layer_id", "geometry", "properties", F.lit(False).alias("rejected"),
+        F.lit(None).cast("string").alias("reason"))
+    return kept.unionByName(spark.read.parquet(f"{out_dir}/quarantine").select(
+        "id", "layer_id", "geometry", "properties", "rejected", "reason"))
+
+
 @spark_job
 def normalize_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return normalize_features(_raw(spark, data_dir), catalog.layers(spark, data_dir))
+    from vectorlake.session import scratch_path
+    out = normalize_features(_raw(spark, data_dir), catalog.layers(spark, data_dir))
+    return write_normalized(out, scratch_path(spark, "normalized"))
 
 
 @spark_job
