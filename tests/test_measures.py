@@ -88,3 +88,19 @@ def test_reprojection_round_trips(spark):
 def test_bowtie_area_is_shoelace(spark):
     m = _measures(spark, [polygon(BOWTIE)])
     assert m[0]["area"] == 0.0
+
+
+def test_centroids_hand_worked(spark):
+    from vectorlake.functions import geometry as geo
+    df = features_df(spark, [(1, 1, point(1, 2, 9), None), (2, 1, line((0, 0), (3, 4), (3, 9)), None),
+                             (3, 1, polygon(SQUARE), None), (4, 1, polygon(SQUARE, HOLE), None),
+                             (5, 1, multipolygon([[(0, 0), (1, 0), (1, 1), (0, 1), (0, 0)]],
+                                                 [[(2, 0), (3, 0), (3, 1), (2, 1), (2, 0)]]), None),
+                             (6, 1, None, None)])
+    c = {r["id"]: r["centroid"] for r in geo.with_centroid(df).collect()}
+    assert (c[1]["x"], c[1]["y"]) == (1.0, 2.0)
+    assert (c[2]["x"], c[2]["y"]) == pytest.approx((2.25, 4.25))
+    assert (c[3]["x"], c[3]["y"]) == pytest.approx((2.0, 2.0))
+    assert (c[4]["x"], c[4]["y"]) == pytest.approx((61 / 30, 61 / 30))
+    assert (c[5]["x"], c[5]["y"]) == pytest.approx((1.5, 0.5))
+    assert c[6]["x"] is None
