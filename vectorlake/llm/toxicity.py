@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from vectorlake.catalog import read_table
 from vectorlake.llm.labelled import held_out, training_sample
 from vectorlake.llm.quality import logistic_fit, sigmoid, with_scores
-from vectorlake.llm.words import column_bytes
+from vectorlake.llm.words import column_bytes, ranges
 from vectorlake.session import spark_job
 
 BUCKETS = 1 << 17       # n-grams share this many vectors
@@ -149,8 +149,8 @@ def _train(tokens: list[list[int]], marks: np.ndarray, train: np.ndarray, grams:
         at = np.flatnonzero(strength == np.maximum.reduceat(strength, begin)[docs])
         at = at[np.unique(docs[at], return_index=True)[1]]  # the first strongest window of each document
         spans = window_end[at] - at
-        chosen = words[_ranges(at, spans)]
-        chosen_grams = flat[_ranges(starts[chosen], widths[chosen])]
+        chosen = words[ranges(at, spans)]
+        chosen_grams = flat[ranges(starts[chosen], widths[chosen])]
         weight = np.repeat(1 / (WINDOW * widths[chosen]), widths[chosen])
         owner = np.repeat(np.repeat(np.arange(len(at)), spans), widths[chosen])
         mean = np.column_stack([np.bincount(owner, weight * params[0][chosen_grams, d], len(at))
@@ -169,12 +169,6 @@ def _train(tokens: list[list[int]], marks: np.ndarray, train: np.ndarray, grams:
     return (params[0] @ (params[1][:, 1] - params[1][:, 0])).astype(np.float32)
 
 
-def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The numbers start, start + 1, ... of each range, one range after the other."""
-    before = np.concatenate([[0], np.cumsum(sizes)[:-1]])
-    return np.repeat(starts - before, sizes) + np.arange(sizes.sum())
-
-
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> SubwordClassifier:
     """A classifier fitted on a bounded sample of ``labels`` (doc_id, toxic) outside the held-out fold."""
     sample = training_sample(docs, labels, "toxic")

@@ -59,6 +59,14 @@ def text_chunks(batches: Iterator[pa.RecordBatch], text: int | str = "text") ->
             row = end
 
 
+def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers start, start + 1, ... of each range, one range after the other."""
+    if not len(starts):
+        return np.zeros(0, np.int64)
+    before = np.cumsum(sizes) - sizes
+    return np.repeat(starts - before, sizes) + np.arange(before[-1] + sizes[-1])
+
+
 def split_words(data: np.ndarray, offsets: np.ndarray) -> Words:
     """Find the words of every row."""
     if not len(data):
