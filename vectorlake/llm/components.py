@@ -67,24 +67,30 @@ def tasks_together(dealt: DataFrame) -> DataFrame:
     return dealt.repartition("_task").sortWithinPartitions("_task")
 
 
-def task_tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """One table for each value of the column _task, by which the rows are sorted."""
+def whole_tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Tables that hold every task they touch in full, with the row offsets of their tasks.
+
+    The rows come sorted by the column _task.
+    """
     held: list[pa.RecordBatch] = []
+
+    def cut() -> tuple[pa.Table, np.ndarray]:
+        table = pa.Table.from_batches(held)
+        tasks = table.column("_task").to_numpy()
+        return table, np.concatenate([[0], np.flatnonzero(tasks[1:] != tasks[:-1]) + 1, [len(tasks)]])
+
     for batch in batches:
         if not batch.num_rows:
             continue
         tasks = batch.column("_task").to_numpy()
-        cuts = [0, *(np.flatnonzero(tasks[1:] != tasks[:-1]) + 1).tolist(), len(tasks)]
-        if held and held[-1].column("_task")[0].as_py() != int(tasks[0]):
-            yield pa.Table.from_batches(held)
+        last = int(np.searchsorted(tasks == tasks[-1], True))  # the first row of the last task
+        if last or (held and held[-1].column("_task")[-1].as_py() != int(tasks[0])):
+            held.append(batch.slice(0, last))
+            yield cut()
             held = []
-        for a, b in zip(cuts, cuts[1:]):
-            held.append(batch.slice(a, b - a))
-            if b < len(tasks):
-                yield pa.Table.from_batches(held)
-                held = []
+        held.append(batch.slice(last))
     if held:
-        yield pa.Table.from_batches(held)
+        yield cut()
 
 
 def local_components(linked: np.ndarray) -> np.ndarray:

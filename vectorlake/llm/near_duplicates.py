@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vectorlake.catalog import read_table
-from vectorlake.llm.components import connected_components, in_blocks, local_components, task_tables, tasks_together
+from vectorlake.llm.components import connected_components, in_blocks, local_components, tasks_together, whole_tasks
 from vectorlake.llm.words import column_bytes, hash_words, mix, shingle_sets, split_words, text_chunks
 from vectorlake.session import checkpoint_dir, spark_job
 
@@ -95,13 +95,15 @@ def _verified_links(docs: DataFrame, members: DataFrame) -> DataFrame:
                                   names=["node", "shingles", "_tasks"])
 
     def linked(batches):
-        for table in task_tables(batches):
-            nodes = table.column("node").to_numpy()
-            order = np.unique(nodes, return_index=True)[1]  # by id, once each
-            blobs = table.column("shingles").take(pa.array(order)).to_pylist()
-            roots = local_components(similar_sets([np.frombuffer(b, np.uint64) for b in blobs]))
-            nodes, away = nodes[order], roots != np.arange(len(order))
-            yield pa.record_batch([pa.array(nodes[away]), pa.array(nodes[roots][away])], names=["a", "b"])
+        for table, cuts in whole_tasks(batches):
+            for start, end in zip(cuts, cuts[1:]):
+                task = table.slice(start, end - start)
+                nodes = task.column("node").to_numpy()
+                order = np.unique(nodes, return_index=True)[1]  # by id, once each
+                blobs = task.column("shingles").take(pa.array(order)).to_pylist()
+                roots = local_components(similar_sets([np.frombuffer(b, np.uint64) for b in blobs]))
+                nodes, away = nodes[order], roots != np.arange(len(order))
+                yield pa.record_batch([pa.array(nodes[away]), pa.array(nodes[roots][away])], names=["a", "b"])
 
     dealt_sets = (texts.mapInArrow(with_sets, "node long, shingles binary, _tasks array<long>")
                   .select("node", "shingles", F.explode("_tasks").alias("_task")))
