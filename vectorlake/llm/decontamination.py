@@ -12,18 +12,19 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from vectorlake.catalog import read_table
-from vectorlake.llm.words import Words, column_bytes, hash_runs, hash_words, split_words, text_chunks
+from vectorlake.llm.words import Words, column_bytes, hash_runs, hash_words, ranges, split_words, text_chunks
 from vectorlake.session import spark_job
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 RADIUS = 20             # bits of 64; the index has RADIUS + 1 blocks of BLOCK_BITS bits
-BLOCK_BITS = 3
+BLOCKS, BLOCK_BITS = RADIUS + 1, 3
 ITEMS_AT_ONCE = 20_000  # a larger benchmark is searched in several parts, each sent to all tasks
 _FILTER_BITS = 20
 
@@ -36,19 +37,24 @@ class Match(NamedTuple):
     similarity: float
 
 
-def fingerprints(hashes: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
-    """SimHash of the ``size`` words from each start: bit by bit the majority among the words' hashes."""
+def lower_words(column: pa.Array) -> Words:
+    """The words of a text column in lower case."""
+    return split_words(*column_bytes(pc.utf8_lower(column)))
+
+
+def fingerprints(hashes: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """SimHash of the ``sizes`` words from each start: bit by bit the majority among the words' hashes."""
     bits = np.unpackbits(hashes.astype("<u8").view(np.uint8).reshape(-1, 8), axis=1).astype(np.int32) * 2 - 1
     sums = np.concatenate([np.zeros((1, 64), np.int32), np.cumsum(bits, axis=0, dtype=np.int32)])
-    return np.packbits(sums[starts + size] > sums[starts], axis=1).view("<u8").ravel()
+    return np.packbits(sums[starts + sizes] > sums[starts], axis=1).view("<u8").ravel()
 
 
 class ItemIndex:
     """Benchmark items, indexed by the blocks of their fingerprints."""
 
     def __init__(self, texts: list[str | None]):
-        words = split_words(*column_bytes(pa.array(texts, pa.large_string())))
-        hashes = hash_words(words, fold_case=True)
+        words = lower_words(pa.array(texts, pa.large_string()))
+        hashes = hash_words(words)
         sizes = np.diff(words.first)
         self.items = np.flatnonzero(sizes >= SHINGLE_WORDS)
         self.sizes = sizes[self.items]
@@ -58,35 +64,38 @@ class ItemIndex:
         self.known = np.unique(np.concatenate([np.zeros(0, np.uint64), *own]))
         self.filter = np.zeros(1 << _FILTER_BITS, bool)
         self.filter[self.known >> np.uint64(64 - _FILTER_BITS)] = True
-        self.prints = np.array([fingerprints(hashes[words.first[i]:words.first[i + 1]], np.zeros(1, np.int64), n)[0]
+        self.prints = np.array([fingerprints(hashes[words.first[i]:words.first[i + 1]], np.zeros(1, np.int64), np.array([n]))[0]
                                 for i, n in zip(self.items, self.sizes)], np.uint64)
-        # For each block and block value the items that have it.
-        self.blocks = [[np.flatnonzero(value == self._block(self.prints, k)) for value in range(1 << BLOCK_BITS)] for k in range(RADIUS + 1)]
-
-    @staticmethod
-    def _block(prints: np.ndarray, k: int) -> np.ndarray:
-        return (prints >> np.uint64(BLOCK_BITS * k)) & np.uint64((1 << BLOCK_BITS) - 1)
-
-    def near(self, prints: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """All (window, item, distance) with items of ``size`` words within RADIUS bits."""
-        of_size = self.sizes == size
-        windows, items = [], []
-        for k in range(RADIUS + 1):
-            values = self._block(prints, k)
-            for value in np.unique(values).tolist():
-                same = self.blocks[k][value]
-                same, at = same[of_size[same]], np.flatnonzero(values == value)
-                windows.append(np.repeat(at, len(same)))
-                items.append(np.tile(same, len(at)))
-        pairs = np.unique(np.concatenate(windows) * len(self.items) + np.concatenate(items))
+        # The items that have a given length, block and block value lie together, in order of these three.
+        self.lengths = np.unique(self.sizes)
+        cells = self._cells(self.prints, self.sizes).ravel()
+        order = np.argsort(cells, kind="stable")
+        self.members = order // BLOCKS
+        self.cell_starts = np.searchsorted(cells[order], np.arange(len(self.lengths) * BLOCKS << BLOCK_BITS, dtype=np.int64))
+        self.cell_sizes = np.diff(np.append(self.cell_starts, len(cells)))
+
+    def _cells(self, prints: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """For every block of each fingerprint the number of its cell of the index."""
+        blocks = np.arange(BLOCKS)
+        values = (prints[:, None] >> (BLOCK_BITS * blocks).astype(np.uint64)) & np.uint64((1 << BLOCK_BITS) - 1)
+        groups = np.searchsorted(self.lengths, sizes)[:, None] * BLOCKS + blocks
+        return (groups << BLOCK_BITS) + values.astype(np.int64)
+
+    def near(self, prints: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All (window, item) of equal length within RADIUS bits, the closest first."""
+        cells = self._cells(prints, sizes)
+        items = self.members[ranges(self.cell_starts[cells].ravel(), self.cell_sizes[cells].ravel())]
+        windows = np.repeat(np.arange(len(prints)), self.cell_sizes[cells].sum(axis=1))
+        pairs = np.unique(windows * len(self.items) + items)
         window, item = pairs // len(self.items), pairs % len(self.items)
         distance = np.bitwise_count(prints[window] ^ self.prints[item])
-        close = distance <= RADIUS
-        return window[close], item[close], distance[close]
+        order = np.argsort(distance, kind="stable")
+        order = order[distance[order] <= RADIUS]
+        return window[order], item[order]
 
     def matches(self, words: Words) -> list[Match]:
         """For each row and item the window that resembles the item, if there is one."""
-        hashes = hash_words(words, fold_case=True)
+        hashes = hash_words(words)
         runs = hash_runs(hashes, SHINGLE_WORDS)
         if not len(runs) or not len(self.items):
             return []
@@ -110,25 +119,23 @@ class ItemIndex:
         return list(best.values())
 
     def _region(self, row: int, offset: int, hashes: np.ndarray, runs: np.ndarray, hits: np.ndarray) -> list[Match]:
+        """Matches of the windows in one stretch of a row that begins at word ``offset``; hits are known shingles."""
         shared = np.concatenate([[0], np.cumsum(np.bincount(hits, minlength=len(runs)))])
-        found = []
-        for size in np.unique(self.sizes[self.sizes <= len(hashes)]).tolist():
-            shingles = size - SHINGLE_WORDS + 1
-            enough = shared[shingles:] - shared[:len(runs) - shingles + 1] >= SIMILARITY * shingles
-            starts = np.flatnonzero(enough)
-            if not len(starts):
-                continue
-            window, item, distance = self.near(fingerprints(hashes, starts, size), size)
-            settled = set()
-            for k in np.argsort(distance, kind="stable").tolist():
-                if int(item[k]) in settled:
-                    continue
-                start = int(starts[window[k]])
-                score = weighted_similarity(np.unique(runs[start:start + shingles], return_counts=True), self.shingles[item[k]])
+        sizes = self.lengths[self.lengths <= len(hashes)]
+        starts = [np.flatnonzero(shared[n - SHINGLE_WORDS + 1:] - shared[:len(hashes) - n + 1] >= SIMILARITY * (n - SHINGLE_WORDS + 1))
+                  for n in sizes.tolist()]
+        sizes, starts = np.repeat(sizes, [len(s) for s in starts]), np.concatenate([np.zeros(0, np.int64), *starts])
+        if not len(starts):
+            return []
+        found: dict[int, Match] = {}
+        for window, item in zip(*(x.tolist() for x in self.near(fingerprints(hashes, starts, sizes), sizes))):
+            if item not in found:
+                start, size = int(starts[window]), int(sizes[window])
+                own = np.unique(runs[start:start + size - SHINGLE_WORDS + 1], return_counts=True)
+                score = weighted_similarity(own, self.shingles[item])
                 if score >= SIMILARITY:
-                    settled.add(int(item[k]))
-                    found.append(Match(row, int(self.items[item[k]]), offset + start, offset + start + size, score))
-        return found
+                    found[item] = Match(row, int(self.items[item]), offset + start, offset + start + size, score)
+        return list(found.values())
 
 
 def weighted_similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
@@ -153,7 +160,7 @@ def find_benchmark_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Documents with a passage that is at least 80 percent similar to a benchmark item (item_id, text).
 
     Returns doc_id, item_id, start_word, end_word (the most similar window) and similarity, one row for each document row
-    and item.  A-Z count as a-z.  Items of fewer than five words, null texts and empty tables match nothing.  Other
+    and item.  Case does not count.  Items of fewer than five words, null texts and empty tables match nothing.  Other
     columns of both tables are not read.
     """
     kinds = docs.schema["doc_id"].dataType.simpleString(), items.schema["item_id"].dataType
@@ -162,7 +169,7 @@ def find_benchmark_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
     def search(ids: list, index: ItemIndex) -> DataFrame:
         def found(batches):
             for batch in text_chunks(batches, 1):
-                hits = index.matches(split_words(*column_bytes(batch.column(1))))
+                hits = index.matches(lower_words(batch.column(1)))
                 rows = batch.column(0).take(pa.array([m.row for m in hits], pa.int64()))
                 yield pa.record_batch(
                     [rows, pa.array([ids[m.item] for m in hits], id_type), pa.array([m.start_word for m in hits], pa.int32()),
@@ -187,7 +194,7 @@ def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
         def clean(batches):
             for batch in text_chunks(batches, text):
                 keep = np.ones(batch.num_rows, bool)
-                keep[[m.row for m in index.matches(split_words(*column_bytes(batch.column(text))))]] = False
+                keep[[m.row for m in index.matches(lower_words(batch.column(text)))]] = False
                 yield batch.filter(pa.array(keep))
         return clean
 
