@@ -13,7 +13,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vectorlake.session import checkpoint_dir
+from vectorlake.session import checkpoint_dir, scratch_path
+
+
+def saved(table: DataFrame) -> DataFrame:
+    """The table, written to the shared checkpoint folder and read again: later steps survive the loss of executors.
+
+    Parquet with zstd takes a fraction of the space of a checkpoint.
+    """
+    path = scratch_path(table.sparkSession, "saved")
+    table.write.option("compression", "zstd").parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
 def connected_components(links: DataFrame) -> DataFrame:

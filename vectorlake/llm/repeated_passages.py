@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vectorlake.catalog import read_table
-from vectorlake.llm.components import tasks_together, whole_tasks
+from vectorlake.llm.components import saved, tasks_together, whole_tasks
 from vectorlake.llm.fm_index import FmIndex
 from vectorlake.llm.words import Words, column_bytes, hash_runs, hash_words, ranges, split_words, text_chunks
-from vectorlake.session import checkpoint_dir, spark_job
+from vectorlake.session import spark_job
 
 WINDOW, ANCHOR = 50, 25
 PROBE = 4                   # words around a mismatch that are looked up before single windows are
@@ -77,9 +77,10 @@ def _scan(docs: DataFrame) -> DataFrame:
 
 
 def _searches(texts: DataFrame) -> DataFrame:
-    """What the index has to hold and to find: owner, doc_id, start (null: the owner's own text) and words.
+    """What the indexes have to hold and to find: _task, doc_id, start (null: an owner's text) and words.
 
-    ``texts`` has doc_id, text and shared: the positions of the anchors that other documents have too, with their owners.
+    ``texts`` has doc_id, text and shared: the positions of the anchors that other documents have too, with their owners
+    and the number of tasks that search an owner's text.
     """
     def cut(batches):
         for batch in text_chunks(batches, 1):
@@ -89,8 +90,10 @@ def _searches(texts: DataFrame) -> DataFrame:
             rows: list[tuple] = []
             for row, (doc_id, shared) in enumerate(zip(batch.column(0).to_pylist(), batch.column(2).to_pylist())):
                 low, high = int(words.first[row]), int(words.first[row + 1])
-                if any(s["owner"] == doc_id for s in shared):
-                    rows.append((doc_id, doc_id, None, hashes[low:high].tobytes()))
+                parts = {s["owner"]: s["parts"] for s in shared}
+                if doc_id in parts:
+                    whole = hashes[low:high].tobytes()
+                    rows += [(hash((doc_id, part)), doc_id, None, whole) for part in range(parts[doc_id])]
                 owner_at = np.full(high - low, doc_id, np.int64)
                 owner_at[[s["position"] for s in shared]] = [s["owner"] for s in shared]
                 a, b = np.searchsorted(starts, [low, high])
@@ -98,12 +101,13 @@ def _searches(texts: DataFrame) -> DataFrame:
                 edges = np.concatenate([[0], np.flatnonzero(owners[1:] != owners[:-1]) + 1, [len(owners)]]).tolist()
                 for i, j in zip(edges, edges[1:]):
                     if i < j and owners[i] != doc_id:
-                        rows.append((int(owners[i]), doc_id, i, hashes[low + i:low + j + WINDOW - 1].tobytes()))
+                        owner = int(owners[i])
+                        rows.append((hash((owner, hash((doc_id,)) % parts[owner])), doc_id, i, hashes[low + i:low + j + WINDOW - 1].tobytes()))
             yield pa.RecordBatch.from_arrays(
                 [pa.array([r[k] for r in rows], t) for k, t in enumerate((pa.int64(), pa.int64(), pa.int32(), pa.binary()))],
-                ["owner", "doc_id", "start", "words"])
+                ["_task", "doc_id", "start", "words"])
 
-    return texts.mapInArrow(cut, "owner long, doc_id long, start int, words binary")
+    return texts.mapInArrow(cut, "_task long, doc_id long, start int, words binary")
 
 
 def search_windows(index: FmIndex, text: np.ndarray, ends: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
@@ -147,13 +151,6 @@ def search_windows(index: FmIndex, text: np.ndarray, ends: np.ndarray, doc_ids:
 
 def _found_windows(searches: DataFrame) -> DataFrame:
     """doc_id, start and count of consecutive windows that an earlier document has; for others the hash, and count 0."""
-    wanted = searches.filter("start is not null")
-    load = wanted.groupBy("owner").agg(F.ceil(F.sum(F.octet_length("words")) / 8 / TASK_WORDS).cast("int").alias("_n"))
-    dealt = searches.join(load.filter("_n > 1"), "owner", "left").withColumn("_n", F.coalesce("_n", F.lit(1)))
-    part = F.when(F.col("start").isNull(), F.sequence(F.lit(0), F.col("_n") - 1)).otherwise(
-        F.array(F.pmod(F.xxhash64("doc_id"), F.col("_n")).cast("int")))
-    dealt = dealt.withColumn("_part", F.explode(part)).withColumn("_task", F.xxhash64("owner", "_part")).drop("_n", "_part")
-
     def search(table: pa.Table):
         indexed = np.array(table.column("start").is_null())
         blobs, doc_ids = table.column("words").to_pylist(), table.column("doc_id").to_numpy()
@@ -191,7 +188,7 @@ def _found_windows(searches: DataFrame) -> DataFrame:
                     yield from search(table.slice(cuts[first], cuts[last] - cuts[first]))
                     first = last
 
-    return tasks_together(dealt).mapInArrow(searched, "doc_id long, start int, count int, hash long")
+    return tasks_together(searches).mapInArrow(searched, "doc_id long, start int, count int, hash long")
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
@@ -202,16 +199,19 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     not on what is left.  A null text has no words.  Rows that repeat a doc_id get the result of one of them, and rows without
     doc_id lose nothing.  Other columns of ``docs`` are not read.
     """
-    checkpoint_dir(docs.sparkSession)
-    scanned = _scan(docs).checkpoint()
+    scanned = saved(_scan(docs))
     anchors = (scanned.filter("doc_id is not null").select("doc_id", F.explode(F.arrays_zip("positions", "keys")).alias("a"))
                .select("doc_id", F.col("a.positions").alias("position"), F.col("a.keys").alias("key")))
-    repeated = anchors.groupBy("key").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last")).filter("owner < last")
-    shared = (anchors.join(repeated, "key").groupBy("doc_id")
-              .agg(F.collect_list(F.struct("position", "owner")).alias("shared")))
-    texts = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(shared, "doc_id")
-             .dropDuplicates(["doc_id"]).select("doc_id", "text", "shared").checkpoint())
-    windows = _found_windows(_searches(texts).checkpoint()).checkpoint()
+    repeated = saved(anchors.groupBy("key").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"), F.count("*").alias("n"))
+                     .filter("owner < last").drop("last"))
+    parts = F.ceil(F.sum("n") * (WINDOW - ANCHOR) / 2 / TASK_WORDS).cast("int")
+    busy = repeated.groupBy("owner").agg(parts.alias("parts")).filter("parts > 1")
+    owners = repeated.join(busy, "owner", "left").select("key", "owner", F.coalesce("parts", F.lit(1)).alias("parts"))
+    shared = (anchors.join(owners, "key").groupBy("doc_id")
+              .agg(F.collect_list(F.struct("position", "owner", "parts")).alias("shared")))
+    texts = saved(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(shared, "doc_id")
+                  .dropDuplicates(["doc_id"]).select("doc_id", "text", "shared"))
+    windows = saved(_found_windows(_searches(texts)))
     unknown = windows.filter("count = 0").select("doc_id", "start", "hash")
     firsts = unknown.groupBy("hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last")
     later = unknown.join(firsts, "hash").filter("doc_id > first").select("doc_id", "start", F.lit(1).alias("count"))
