@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vectorlake.catalog import read_table
-from vectorlake.llm.components import connected_components, in_blocks, local_components, tasks_together, whole_tasks
+from vectorlake.llm.components import connected_components, in_blocks, local_components, saved, tasks_together, whole_tasks
 from vectorlake.llm.words import column_bytes, hash_words, mix, shingle_sets, split_words, text_chunks
-from vectorlake.session import checkpoint_dir, spark_job
+from vectorlake.session import spark_job
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 85
@@ -135,8 +135,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     without words have none and are linked with nothing.  Rows that repeat a doc_id and its text are in one group; a
     row without doc_id has a null component_id and is kept.  Other columns of ``docs`` are not read.
     """
-    checkpoint_dir(docs.sparkSession)
-    table = _sketch_table(docs).checkpoint()
+    table = saved(_sketch_table(docs))
     named = table.filter(F.col("doc_id").isNotNull() & F.col("name_a").isNotNull())
     classes = named.groupBy("name_a", "name_b").agg(F.min("doc_id").alias("first_id"))  # equal sets act as one document
     firsts = named.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])

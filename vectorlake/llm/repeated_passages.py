@@ -24,7 +24,7 @@ from vectorlake.session import spark_job
 
 WINDOW, ANCHOR = 50, 25
 PROBE = 4                   # words around a mismatch that are looked up before single windows are
-TASK_WORDS = 2_000_000      # words searched in one owner's text by one task; beyond that the owner's text goes to several
+TASK_WORDS = 250_000        # words searched in one owner's text by one task; beyond that the owner's text goes to several
 INDEX_WORDS = 1_000_000     # words of the texts in one index, or one longer text
 
 

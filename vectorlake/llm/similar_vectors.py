@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vectorlake.catalog import read_table
-from vectorlake.llm.components import connected_components, in_blocks, local_components, tasks_together, whole_tasks
+from vectorlake.llm.components import connected_components, in_blocks, local_components, saved, tasks_together, whole_tasks
 from vectorlake.llm.words import mix
-from vectorlake.session import checkpoint_dir, spark_job
+from vectorlake.session import spark_job
 
 COSINE = 0.95
 TABLES, PROJECTIONS, CELL = 40, 16, 2.0  # a pair with cosine 0.95 meets in 99 of 100 cases, with 0.97 in 9998 of 10,000
@@ -136,13 +136,12 @@ def similar_vector_groups(vectors: DataFrame) -> DataFrame:
     with nothing; neither do vectors of different lengths.  Equal rows link with each other; a row without vec_id
     stands for itself, with no links and a null component_id.  Other columns are not read.
     """
-    checkpoint_dir(vectors.sparkSession)
     source = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding",
                             F.xxhash64("embedding").alias("name_a"), F.xxhash64(F.lit(1), "embedding").alias("name_b"))
-    hashed = _hashed(source.filter("vec_id is not null")).filter("buckets is not null").dropDuplicates(["vec_id"]).checkpoint()
+    hashed = saved(_hashed(source.filter("vec_id is not null")).filter("buckets is not null").dropDuplicates(["vec_id"]))
     usable = source.join(hashed.select("vec_id"), "vec_id", "left_semi")
     classes = usable.groupBy("name_a", "name_b").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))  # equal vectors
-    firsts = (usable.select(F.col("vec_id").alias("node"), "embedding").join(classes, "node").dropDuplicates(["node"]).checkpoint())
+    firsts = saved(usable.select(F.col("vec_id").alias("node"), "embedding").join(classes, "node").dropDuplicates(["node"]))
     rows = (hashed.join(firsts.select(F.col("node").alias("vec_id")), "vec_id", "left_semi")
             .select(F.col("vec_id").alias("node"), F.explode("buckets").alias("bucket")))
     shared = rows.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1").select("bucket")
