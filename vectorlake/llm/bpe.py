@@ -23,7 +23,7 @@ from vectorlake.llm.words import Words, column_bytes, hash_words, ranges, text_c
 from vectorlake.session import spark_job
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
-KNOWN_PIECES = 2_000_000  # a task forgets the tokens of its pieces beyond this number
+KNOWN_PIECES = 1_000_000  # a task forgets the tokens of its pieces beyond this number
 
 # Code points with the Unicode property White_Space.
 WHITE_SPACE = [*range(9, 14), 32, 133, 160, 5760, *range(8192, 8203), 8232, 8233, 8239, 8287, 12288]

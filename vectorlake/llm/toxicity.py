@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from array import array
 from itertools import groupby
 
 import numpy as np
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from vectorlake.catalog import read_table
 from vectorlake.llm.labelled import held_out, training_sample
 from vectorlake.llm.quality import logistic_fit, sigmoid, with_scores
-from vectorlake.llm.words import column_bytes, ranges
+from vectorlake.llm.words import column_bytes, ranges, text_chunks
 from vectorlake.session import spark_job
 
 BUCKETS = 1 << 17       # n-grams share this many vectors
@@ -29,7 +30,7 @@ NGRAM_SIZES = (3, 4, 5)
 WINDOW = 2              # words
 SMOOTHING = 1.0         # documents added to each n-gram's counts before training, split as the classes are
 THRESHOLD = 0.7         # documents that score at least this much are toxic
-CACHED_WORDS = 500_000  # a task forgets its word scores beyond this number
+CACHED_WORDS = 300_000  # a task forgets its word scores beyond this number
 
 _WORD = re.compile(r"[^\W\d_]+")
 
@@ -78,13 +79,13 @@ class SubwordClassifier:
         if len(set(marks.tolist())) < 2:
             return cls()
         vocabulary: dict[str, int] = {}
-        tokens = [[vocabulary.setdefault(w, len(vocabulary)) for w, _ in groupby(_WORD.findall(t.lower()))]
+        tokens = [array("i", (vocabulary.setdefault(w, len(vocabulary)) for w, _ in groupby(_WORD.findall(t.lower()))))
                   for t in texts]
         use = np.array([bool(t) for t in tokens])
         train = np.flatnonzero(use & (np.arange(len(tokens)) % 5 != 0))
         if not len(train) or len(set(marks[train].tolist())) < 2:
             return cls()
-        grams = [ngram_buckets(w) for w in vocabulary]
+        grams = [array("i", ngram_buckets(w)) for w in vocabulary]
         model = cls(_train(tokens, marks, train, grams, steps, seed))
         rest = np.flatnonzero(use & (np.arange(len(tokens)) % 5 == 0))
         if len(set(marks[rest].tolist())) < 2:
@@ -114,7 +115,7 @@ class SubwordClassifier:
         return sigmoid(peaks * self.line[0] + self.line[1])
 
 
-def _train(tokens: list[list[int]], marks: np.ndarray, train: np.ndarray, grams: list[list[int]], steps: int,
+def _train(tokens: list[array], marks: np.ndarray, train: np.ndarray, grams: list[array], steps: int,
            seed: int) -> np.ndarray:
     """Joint full-batch training of n-gram vectors and softmax; returns each bucket's logit difference.
 
@@ -122,7 +123,7 @@ def _train(tokens: list[list[int]], marks: np.ndarray, train: np.ndarray, grams:
     Then each step follows the gradient of every document's strongest window.
     """
     rng = np.random.default_rng(seed)
-    flat, widths = np.array([b for g in grams for b in g]), np.array([len(g) for g in grams])
+    flat, widths = np.concatenate(grams), np.array([len(g) for g in grams])
     starts = np.concatenate([[0], np.cumsum(widths)[:-1]])
     lengths = np.array([len(tokens[i]) for i in train])
     words = np.concatenate([np.asarray(tokens[i]) for i in train])
@@ -194,7 +195,7 @@ def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     model, text = fit_toxicity(docs, labels), docs.columns.index("text")
 
     def clean(batches):
-        for batch in batches:
+        for batch in text_chunks(batches, text):
             data, offsets = column_bytes(batch.column(text))
             raw, cuts = data.tobytes(), offsets.tolist()
             keep = model.score([raw[a:b] for a, b in zip(cuts, cuts[1:])]) < THRESHOLD
