@@ -24,7 +24,7 @@ from vectorlake.session import checkpoint_dir, spark_job
 CLUSTER_MIN_FEATURES = 100
 MAX_CLUSTERS = 5
 KMEANS_SEED = 42
-KMEANS_MAX_ROUNDS = 300
+KMEANS_TOLERANCE = 1e-6  # k-means ends when no layer's summed squared distance falls by a larger share
 NAME_LENGTH = 50
 WORD_PATTERN = r"[A-Za-z]+"
 # Common English words that are not nouns, used by the noun rule for names.
@@ -181,13 +181,12 @@ def _sq_dist(a, b):
     return F.aggregate(F.zip_with(a, b, lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda s, t: s + t)
 
 
-def kmeans_all_layers(vectors: DataFrame, k_max: int = MAX_CLUSTERS, seed: int = KMEANS_SEED,
-                      max_rounds: int = KMEANS_MAX_ROUNDS) -> DataFrame:
+def kmeans_all_layers(vectors: DataFrame, k_max: int = MAX_CLUSTERS, seed: int = KMEANS_SEED) -> DataFrame:
     """Lloyd's k-means for every layer at once: (layer_id, id, label).
 
     Seeds are the first k distinct vectors of each layer in hash order of
     (seed, layer, id), so a fixed seed and input repeat the same fit.  Rounds
-    stop when no label changes; every vector then sits with a nearest centroid.
+    stop when no layer's summed squared distance falls by more than KMEANS_TOLERANCE.
     """
     spark = vectors.sparkSession
     checkpoint_dir(spark)
@@ -198,21 +197,23 @@ def kmeans_all_layers(vectors: DataFrame, k_max: int = MAX_CLUSTERS, seed: int =
     centroids = seeds.groupBy("layer_id").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("c", "v"))), lambda s: s["v"]).alias("cents")) \
         .checkpoint(eager=True)
-    labels = None
-    for _ in range(max_rounds):
+    before = None
+    while True:
         assigned = vectors.join(centroids, "layer_id").select(
             "layer_id", "id", "v",
             F.aggregate(F.sequence(F.lit(0), F.size("cents") - 1),
                         F.struct(F.lit(-1).alias("best"), F.lit(float("inf")).alias("d")),
                         lambda acc, i: F.when(_sq_dist(F.col("v"), F.col("cents")[i]) < acc["d"],
                                               F.struct(i.alias("best"), _sq_dist(F.col("v"), F.col("cents")[i])
-                                                       .alias("d"))).otherwise(acc))["best"].alias("label"))
+                                                       .alias("d"))).otherwise(acc)).alias("near")) \
+            .select("layer_id", "id", "v", F.col("near.best").alias("label"), F.col("near.d").alias("distance"))
         assigned = assigned.checkpoint(eager=True)
-        if labels is not None:
-            changed = assigned.select("layer_id", "id", "label").exceptAll(labels)
-            if changed.isEmpty():
-                return labels
-        labels = assigned.select("layer_id", "id", "label").checkpoint(eager=True)
+        spread = assigned.groupBy("layer_id").agg(F.sum("distance").alias("spread")).checkpoint(eager=True)
+        if before is not None:
+            falling = spread.join(before, "layer_id").where(F.col("last") - F.col("spread") > KMEANS_TOLERANCE * F.col("last"))
+            if falling.isEmpty():
+                return assigned.select("layer_id", "id", "label")
+        before = spread.withColumnRenamed("spread", "last")
         sums = assigned.select("layer_id", "label", F.posexplode("v").alias("d", "x")).groupBy(
             "layer_id", "label", "d").agg(F.avg("x").alias("x"))
         means = sums.groupBy("layer_id", "label").agg(
@@ -220,7 +221,6 @@ def kmeans_all_layers(vectors: DataFrame, k_max: int = MAX_CLUSTERS, seed: int =
         centroids = means.groupBy("layer_id").agg(
             F.transform(F.array_sort(F.collect_list(F.struct("label", "mean"))), lambda s: s["mean"]).alias("cents")) \
             .checkpoint(eager=True)
-    raise RuntimeError(f"k-means did not converge within {max_rounds} rounds")
 
 
 def cluster_features(inputs: DataFrame) -> DataFrame:

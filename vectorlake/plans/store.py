@@ -91,7 +91,9 @@ class LayerStore:
         schema = self.schema(name)
         df = self.spark.createDataFrame([], schema)
         for f in folders:
-            part = self.spark.read.parquet(f)
+            # A partitioned folder written with no rows holds no file to take a schema from.
+            own = f.startswith(f"{self.root}/")
+            part = (self.spark.read.schema(schema) if own else self.spark.read).parquet(f)
             df = df.unionByName(part.select(*[F.col(c.name).cast(c.dataType) for c in schema.fields]))
         return df
 
