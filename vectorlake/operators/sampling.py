@@ -112,7 +112,7 @@ def sample_zones(boundaries: DataFrame, zones: int = ZONES_PER_REGION, tries: in
     # Candidate ids order zones by (region, centre, try); regions act as layers.
     region_ids = with_sequence(boundaries.select("region").distinct(), ["region"], 1, "layer_id")
     numbered = cands.join(region_ids, "region") \
-        .withColumn("id", (F.col("layer_id") * 1_000_000 + F.col("point_id") * tries + F.col("try")).cast("long"))
+        .withColumn("id", (F.col("layer_id") * (zones * tries) + F.col("point_id") * tries + F.col("try")).cast("long"))
     numbered = numbered.checkpoint(eager=True)
     valid = numbered.join(numbered.select("id", "geometry").mapInArrow(_reasons, "id bigint, reason string")
                           .where(F.col("reason").isNotNull()), "id", "left_anti")
