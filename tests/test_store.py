@@ -1,11 +1,12 @@
-"""Store tables that hold no rows, and k-means over several layers."""
+"""Store tables that hold no rows, numbering and naming of new layers, and k-means over several layers."""
 
 from __future__ import annotations
 
 import pytest
 
 from vectorlake.operators.insight import kmeans_all_layers
-from vectorlake.plans.store import STORE_TABLES, LayerStore, reset_tables
+from vectorlake.plans import ingest
+from vectorlake.plans.store import STORE_TABLES, LayerStore, reset_tables, with_sequence
 from vectorlake.session import scratch_path
 
 
@@ -40,3 +41,23 @@ def test_every_vector_is_with_its_nearest_centre(spark):
     for (layer, label), own in members.items():
         others = [c for (of, _), c in centres.items() if of == layer]
         assert all(abs(x - centres[layer, label]) <= min(abs(x - c) for c in others) + 1e-6 for x in own)
+
+
+def test_numbers_follow_the_order_without_gaps(spark):
+    rows = spark.range(0, 1000, numPartitions=7).selectExpr("id", "(id * 37) % 1000 as place")
+    got = with_sequence(rows, ["place"], 5, "n").collect()
+    assert sorted((r.place, r.n) for r in got) == [(i, i + 5) for i in range(1000)]
+    assert with_sequence(rows.limit(0), ["place"], 1).count() == 0
+
+
+def test_suggested_names_avoid_every_name_in_use(spark, monkeypatch):
+    suggested = ["park", "park", "lake", "lake", None, "hill"]
+    requested = [None, None, None, None, "lake_1", None]
+    units = spark.createDataFrame(
+        [(i, str(i), i, None, name, "csv", "f.csv", None) for i, name in enumerate(requested)], ingest.UNIT_DDL)
+    monkeypatch.setattr(ingest, "_suggested_names", lambda *_: spark.createDataFrame(
+        list(enumerate(suggested)), "unit_id long, suggested string"))
+    counts = units.selectExpr("unit_id", "1 as total_rows", "1 as stored_rows")
+    existing = spark.createDataFrame([("park",), ("park_1",)], "name string")
+    names = {r.unit_id: r.layer_name for r in ingest.name_units(units, counts, None, existing).collect()}
+    assert names == {0: "park_2", 1: "park_3", 2: "lake", 3: "lake_2", 4: "lake_1", 5: "hill"}

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from vectorlake import catalog
 from vectorlake.catalog import GEOM_DDL
-from vectorlake.session import spark_job, store_root
+from vectorlake.session import checkpoint_dir, spark_job, store_root
 
 LAYERS_DDL = ("id bigint, name string, description string, geometry_type string, srid int, style string, "
               "created_at timestamp, updated_at timestamp")
@@ -175,12 +175,17 @@ def with_sequence(df: DataFrame, order: list[str], start: F.Column | int, name:
     The rows are range-partitioned and numbered from per-partition offsets, so
     no single task or window holds the whole table.
     """
-    spark = df.sparkSession
-    sorted_df = df.sort(*order)
-    schema = sorted_df.schema.add(T.StructField("_index", T.LongType(), False))
-    indexed = spark.createDataFrame(sorted_df.rdd.zipWithIndex().map(lambda t: (*t[0], t[1])), schema)
+    checkpoint_dir(df.sparkSession)
+    # An id is its partition's number in the upper bits and the row's place in the lower 33.
+    placed = df.sort(*order).withColumn("_place", F.monotonically_increasing_id()).checkpoint(eager=True)
+    placed = placed.withColumn("_part", F.shiftright("_place", 33))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = placed.groupBy("_part").agg(F.count("*").alias("_rows")).select(
+        "_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before"))
     start_col = start if isinstance(start, F.Column) else F.lit(start)
-    return indexed.withColumn(name, start_col + F.col("_index")).drop("_index")
+    place = F.col("_place").bitwiseAND(F.lit((1 << 33) - 1))
+    return (placed.join(F.broadcast(offsets), "_part")  # one row for each partition
+            .withColumn(name, start_col + F.col("_before") + place).drop("_part", "_place", "_before"))
 
 
 def register_layers(landing: DataFrame, layers: DataFrame) -> DataFrame:
