@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import json
+
 import pytest
 
+from vectorlake.catalog import GEOM_DDL
 from vectorlake.operators.insight import kmeans_all_layers
 from vectorlake.plans import ingest
-from vectorlake.plans.store import STORE_TABLES, LayerStore, reset_tables, with_sequence
+from vectorlake.plans.store import STORE_TABLES, LayerStore, layer_documents, reset_tables, with_sequence
 from vectorlake.session import scratch_path
 
 
@@ -61,3 +64,20 @@ def test_suggested_names_avoid_every_name_in_use(spark, monkeypatch):
     existing = spark.createDataFrame([("park",), ("park_1",)], "name string")
     names = {r.unit_id: r.layer_name for r in ingest.name_units(units, counts, None, existing).collect()}
     assert names == {0: "park_2", 1: "park_3", 2: "lake", 3: "lake_2", 4: "lake_1", 5: "hill"}
+
+
+def test_layer_documents_are_whole_json(spark):
+    def point(x):
+        return {"type": "Point", "parts": [{"dim": 0, "rings": [[{"x": x, "y": 1.0, "z": None}]]}]}
+
+    rows = [(i, 1 if i < 6 else 2, point(float(i)), '{"a": "x, ]}"}') for i in range(7)]
+    rows += [(0, 1, point(0.0), '{"a": "x, ]}"}'), (8, 9, point(1.0), "{}"), (9, 2, None, None)]
+    features = spark.createDataFrame(rows, f"id bigint, layer_id bigint, geometry {GEOM_DDL}, properties string")
+    layers = spark.createDataFrame([(1,), (2,), (3,)], "id bigint")
+    pieces = layer_documents(layers, features, per_piece=2).orderBy("layer_id", "piece_no").collect()
+    assert [(r["layer_id"], r["piece_no"], r["feature_count"]) for r in pieces] == [
+        (1, 1, 6), (1, 2, 6), (1, 3, 6), (2, 1, 2)]
+    for layer, ids in ((1, {0, 1, 2, 3, 4, 5}), (2, {6, 9})):
+        document = json.loads("".join(r["body"] for r in pieces if r["layer_id"] == layer))
+        assert document["type"] == "FeatureCollection"
+        assert sorted(f["properties"]["id"] for f in document["features"]) == sorted(ids)

@@ -344,6 +344,28 @@ def write_feature_collections(feats: DataFrame, out_dir: str) -> None:
      .select("layer_id", "line").write.mode("errorifexists").partitionBy("layer_id").text(f"{out_dir}/collections"))
 
 
+FEATURES_PER_PIECE = 100
+
+
+def layer_documents(layers: DataFrame, features: DataFrame, per_piece: int = FEATURES_PER_PIECE) -> DataFrame:
+    """Each registered layer as one GeoJSON FeatureCollection, in pieces that are joined in ``piece_no`` order.
+
+    A piece holds up to ``per_piece`` features, so a layer of any size is written by many tasks.
+    """
+    from vectorlake.operators.exchange import feature_json
+
+    registered = layers.select(F.col("id").alias("layer_id")).distinct()
+    feats = catalog.distinct_rows(features, "id").join(registered, "layer_id", "left_semi")
+    placed = with_sequence(feats.select("id", "layer_id", feature_json().alias("feature")), ["layer_id", "id"], 0)
+    spans = placed.groupBy("layer_id").agg(F.min("seq").alias("first_seq"), F.count("*").alias("feature_count"))
+    piece = F.floor((F.col("seq") - F.col("first_seq")) / per_piece).cast("int") + 1
+    pieces = (placed.join(spans, "layer_id").groupBy("layer_id", piece.alias("piece_no"), "feature_count")
+              .agg(F.array_join(F.collect_list("feature"), ",").alias("features")))
+    start = F.when(F.col("piece_no") == 1, F.lit('{"type":"FeatureCollection","features":[')).otherwise(F.lit(","))
+    end = F.when(F.col("piece_no") * F.lit(per_piece).cast("long") >= F.col("feature_count"), F.lit("]}")).otherwise(F.lit(""))
+    return pieces.select("layer_id", "piece_no", F.concat(start, "features", end).alias("body"), "feature_count")
+
+
 # -- jobs over input tables -------------------------------------------------------
 @spark_job
 def list_layers_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -403,3 +425,8 @@ def export_layer_geojson_job(spark: SparkSession, data_dir: str) -> DataFrame:
     from vectorlake.session import scratch_path
     return export_layer_geojson(catalog.layers(spark, data_dir), catalog.read_table(spark, data_dir, "stored_features"),
                                 scratch_path(spark, "geojson-export"))
+
+
+@spark_job
+def layer_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return layer_documents(catalog.layers(spark, data_dir), catalog.read_table(spark, data_dir, "stored_features"))
