@@ -12,6 +12,8 @@ from vectorlake.catalog import read_table
 from vectorlake.llm import bpe, decontamination, near_duplicates, personal_data, toxicity
 from vectorlake.session import apply_session_defaults, scratch_path
 
+NEAR_DUPLICATE_PERCENT = 80  # documents at least this similar count as copies of each other
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are not toxic; the classifier learns from the labels of these documents."""
@@ -20,7 +22,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    return near_duplicates.drop_near_duplicates(docs)
+    return near_duplicates.drop_near_duplicates(docs, NEAR_DUPLICATE_PERCENT)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

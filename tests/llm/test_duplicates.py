@@ -9,6 +9,7 @@ import re
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from vectorlake.llm.decontamination import drop_contaminated, find_benchmark_passages
 from vectorlake.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from vectorlake.llm.repeated_passages import remove_repeated_passages
@@ -48,19 +49,27 @@ def components(nodes, links) -> dict:
     return home
 
 
-def test_near_duplicates_equal_brute_force(spark):
+@pytest.mark.parametrize("percent", [80, 85])
+def test_near_duplicates_equal_brute_force(spark, percent):
     rows = made_up_texts(1, 150)
     sets = {}
     for i, text in rows:
         words = WORD.findall((text or "").lower())
         sets[i] = {tuple(words[k:k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
-    links = [(a, b) for a in sets for b in sets if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+    links = [(a, b) for a in sets for b in sets if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
     home = components(sets, links)
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    found = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicate_groups(docs).collect()}
+    found = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicate_groups(docs, percent).collect()}
     assert found == {i: (len(sets[i]), home[i], home[i] == i) for i in sets}
 
 
+def test_the_pipeline_drops_copies_from_80_percent_on(spark):
+    words = [f"w{i}" for i in range(50)]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(words[:25] + ["new"] + words[26:])), (3, " ".join(words[:35]))],
+                                 "doc_id long, text string")  # 41 of 51 shingles in common, and 31 of 46
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()) == [1, 3]
+
+
 def test_repeated_and_clashing_rows_keep_one_document(spark):
     docs = spark.createDataFrame([(1, "a b c d e f", 5), (1, "a b c d e f", 5), (2, "A b c d e f", 6), (None, "a b c d e f", 7), (3, None, 8)],
                                  "doc_id long, text string, component_id int")

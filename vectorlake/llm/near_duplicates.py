@@ -8,6 +8,8 @@ coordinates propose groups of documents, whose full sets then decide about every
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -20,17 +22,30 @@ from vectorlake.session import spark_job
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 85
-BANDS, BAND_ROWS = 40, 8        # a pair at the threshold shares no band in 3 of a million cases
+SKETCH_SIZE = 320               # coordinates of a sketch, at most
+MISSED = 3e-6                   # share of the pairs at the threshold that have no band in common
 BLOCK_DOCUMENTS = 1000          # compared with each other in one task
 BLOCK_SHINGLES = 2_000_000
 MATRIX_COLUMNS = 4096
 
-_SEEDS = mix(np.arange(1, 2 * BANDS * BAND_ROWS + 1, dtype=np.uint64))
+_SEEDS = mix(np.arange(1, 2 * SKETCH_SIZE + 1, dtype=np.uint64))
+
 
+def banding(percent: int) -> tuple[int, int]:
+    """Number of bands and coordinates in each: the longest bands that miss no more than MISSED of the pairs at ``percent``."""
+    fitting = []
+    for rows in range(1, SKETCH_SIZE + 1):
+        agree = min((percent / 100) ** rows, 1 - MISSED)
+        bands = math.ceil(math.log(MISSED) / math.log1p(-agree))
+        if bands * rows <= SKETCH_SIZE:
+            fitting.append((bands, rows))
+    if not fitting:
+        raise ValueError(f"no sketch of {SKETCH_SIZE} coordinates finds pairs that are {percent} percent similar")
+    return fitting[-1]
 
-def sketches(sets: list[np.ndarray]) -> np.ndarray:
-    """One row of BANDS * BAND_ROWS coordinates for each non-empty set."""
-    bins = BANDS * BAND_ROWS
+
+def sketches(sets: list[np.ndarray], bins: int) -> np.ndarray:
+    """One row of ``bins`` coordinates for each non-empty set."""
     sizes = np.array([len(s) for s in sets])
     items, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
     empty = np.iinfo(np.uint64).max
@@ -50,21 +65,22 @@ def sketches(sets: list[np.ndarray]) -> np.ndarray:
     return values
 
 
-def band_keys(values: np.ndarray) -> np.ndarray:
+def band_keys(values: np.ndarray, bands: int, rows: int) -> np.ndarray:
     """A key of every band of each sketch."""
-    bands = values.reshape(len(values), BANDS, BAND_ROWS)
-    keys = (mix(bands) * _SEEDS[:BAND_ROWS]).sum(axis=2, dtype=np.uint64)
-    return mix(keys + _SEEDS[:BANDS])
+    keys = (mix(values.reshape(len(values), bands, rows)) * _SEEDS[:rows]).sum(axis=2, dtype=np.uint64)
+    return mix(keys + _SEEDS[:bands])
 
 
-def _sketch_table(docs: DataFrame) -> DataFrame:
+def _sketch_table(docs: DataFrame, percent: int) -> DataFrame:
     """doc_id, n_shingles, two hashes that name the set, and the band keys; the last three are null for an empty set."""
+    bands, rows = banding(percent)
+
     def sketched(batches):
         for batch in text_chunks(batches, 1):
             words = split_words(*column_bytes(batch.column(1)))
             sets = shingle_sets(words, hash_words(words, fold_case=True), SHINGLE_WORDS)
             full = [s for s in sets if len(s)]
-            keys = iter(band_keys(sketches(full)).view(np.int64).tolist() if full else [])
+            keys = iter(band_keys(sketches(full, bands * rows), bands, rows).view(np.int64).tolist() if full else [])
             names = [(int(mix(s).sum(dtype=np.uint64).view(np.int64)), int(mix(s ^ _SEEDS[0]).sum(dtype=np.uint64).view(np.int64)))
                      if len(s) else (None, None) for s in sets]
             yield pa.record_batch(
@@ -76,7 +92,7 @@ def _sketch_table(docs: DataFrame) -> DataFrame:
             .mapInArrow(sketched, "doc_id long, n_shingles long, name_a long, name_b long, bands array<long>"))
 
 
-def _verified_links(docs: DataFrame, members: DataFrame) -> DataFrame:
+def _verified_links(docs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) that connect the documents of each group as their full sets ask for.
 
     ``members`` has node, component and n_shingles.  Only links that join parts of a task's documents are returned, not
@@ -101,7 +117,7 @@ def _verified_links(docs: DataFrame, members: DataFrame) -> DataFrame:
                 nodes = task.column("node").to_numpy()
                 order = np.unique(nodes, return_index=True)[1]  # by id, once each
                 blobs = task.column("shingles").take(pa.array(order)).to_pylist()
-                roots = local_components(similar_sets([np.frombuffer(b, np.uint64) for b in blobs]))
+                roots = local_components(similar_sets([np.frombuffer(b, np.uint64) for b in blobs], percent))
                 nodes, away = nodes[order], roots != np.arange(len(order))
                 yield pa.record_batch([pa.array(nodes[away]), pa.array(nodes[roots][away])], names=["a", "b"])
 
@@ -110,8 +126,8 @@ def _verified_links(docs: DataFrame, members: DataFrame) -> DataFrame:
     return tasks_together(dealt_sets).mapInArrow(linked, "a long, b long")
 
 
-def similar_sets(sets: list[np.ndarray]) -> np.ndarray:
-    """Which pairs of sets are at least SIMILARITY_PERCENT similar, from the exact sizes of all intersections."""
+def similar_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """Which pairs of sets are at least ``percent`` percent similar, from the exact sizes of all intersections."""
     sizes = np.array([len(s) for s in sets])
     _, column, uses = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     shared = uses[column] > 1
@@ -124,18 +140,18 @@ def similar_sets(sets: list[np.ndarray]) -> np.ndarray:
         part = np.zeros((len(sets), min(MATRIX_COLUMNS, int(column[-1]) + 1 - start)), np.float32)
         part[row[a:b], column[a:b] - start] = 1
         common += part @ part.T
-    return 100 * common >= SIMILARITY_PERCENT * (sizes[:, None] + sizes[None, :] - common)
+    return 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
 
 
-def near_duplicate_groups(docs: DataFrame) -> DataFrame:
-    """Groups of documents that are linked by shingle sets of at least 85 percent Jaccard similarity.
+def near_duplicate_groups(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
+    """Groups of documents that are linked by shingle sets of at least ``percent`` percent Jaccard similarity.
 
     Returns doc_id, n_shingles, component_id (the smallest doc_id reachable over links, itself included) and kept
     (doc_id = component_id).  A-Z count as a-z.  A text of fewer than five words is one shingle; null texts and texts
     without words have none and are linked with nothing.  Rows that repeat a doc_id and its text are in one group; a
     row without doc_id has a null component_id and is kept.  Other columns of ``docs`` are not read.
     """
-    table = saved(_sketch_table(docs))
+    table = saved(_sketch_table(docs, percent))
     named = table.filter(F.col("doc_id").isNotNull() & F.col("name_a").isNotNull())
     classes = named.groupBy("name_a", "name_b").agg(F.min("doc_id").alias("first_id"))  # equal sets act as one document
     firsts = named.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
@@ -143,7 +159,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     buckets = banded.groupBy("band").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last")).filter("b < last")
     proposed = banded.join(buckets, "band").select(F.col("doc_id").alias("a"), "b")
     groups = connected_components(proposed).join(firsts.select(F.col("doc_id").alias("node"), "n_shingles"), "node")
-    found = connected_components(_verified_links(docs, groups))
+    found = connected_components(_verified_links(docs, groups, percent))
     homes = (classes.join(found, F.col("first_id") == F.col("node"), "left")
              .select("name_a", "name_b", F.coalesce("component", "first_id").alias("_home")))
     return (table.drop("bands").join(homes, ["name_a", "name_b"], "left")
@@ -151,12 +167,12 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
 
 
-def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """The rows of ``docs``, with all their columns, that stay when one document of each group is kept.
 
     Of rows that repeat a doc_id one stays; rows without doc_id all stay.
     """
-    removed = near_duplicate_groups(docs).filter(~F.col("kept")).select("doc_id").distinct()
+    removed = near_duplicate_groups(docs, percent).filter(~F.col("kept")).select("doc_id").distinct()
     own = "_row_without_id"
     while own in docs.columns:
         own = f"_{own}"
