@@ -110,6 +110,15 @@ def test_benchmark_passages(spark):
     assert find_benchmark_passages(docs, items.limit(0)).count() == 0
 
 
+def test_documents_a_little_shorter_than_a_benchmark_item(spark):
+    words = [f"p{i}" for i in range(50)]
+    docs = spark.createDataFrame([(1, " ".join(words[:49])), (2, " ".join(words[3:44])), (3, " ".join(words[:40]))], "doc_id long, text string")
+    items = spark.createDataFrame([(7, " ".join(words))], "item_id long, text string")
+    found = {(r.doc_id, r.start_word, r.end_word, round(r.similarity, 3)) for r in find_benchmark_passages(docs, items).collect()}
+    assert found == {(1, 0, 49, 0.978), (2, 0, 41, 0.804)}  # 45, 37 and 36 of 46 shingles
+    assert [r.doc_id for r in drop_contaminated(docs, items).collect()] == [3]
+
+
 def test_similar_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(6, 16))

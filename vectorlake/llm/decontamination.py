@@ -1,6 +1,6 @@
 """Documents that contain passages of benchmark items.
 
-Windows as long as the items get a SimHash fingerprint of their words.  Fingerprints within RADIUS bits agree in one
+Windows as long as the items, and whole documents that are a little shorter, get a SimHash fingerprint of their words.  Fingerprints within RADIUS bits agree in one
 of RADIUS + 1 blocks at least, so an index by block values finds every item within the radius.  The exact similarity of
 the weighted shingles then decides.  Since a window can only pass with enough of its shingles among the items' own,
 only such windows are fingerprinted.
@@ -82,7 +82,7 @@ class ItemIndex:
         return (groups << BLOCK_BITS) + values.astype(np.int64)
 
     def near(self, prints: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All (window, item) of equal length within RADIUS bits, the closest first."""
+        """All (window, item) within RADIUS bits where the item has the length in ``sizes``, the closest first."""
         cells = self._cells(prints, sizes)
         items = self.members[ranges(self.cell_starts[cells].ravel(), self.cell_sizes[cells].ravel())]
         windows = np.repeat(np.arange(len(prints)), self.cell_sizes[cells].sum(axis=1))
@@ -119,16 +119,22 @@ class ItemIndex:
         return list(best.values())
 
     def _region(self, row: int, offset: int, hashes: np.ndarray, runs: np.ndarray, hits: np.ndarray) -> list[Match]:
-        """Matches of the windows in one stretch of a row that begins at word ``offset``; hits are known shingles."""
+        """Matches of the windows in one stretch of a row that begins at word ``offset``; hits are known shingles.
+
+        Only a whole row can be shorter than the longest item.  It is one window for the longer items that it may resemble.
+        """
         shared = np.concatenate([[0], np.cumsum(np.bincount(hits, minlength=len(runs)))])
-        sizes = self.lengths[self.lengths <= len(hashes)]
-        starts = [np.flatnonzero(shared[n - SHINGLE_WORDS + 1:] - shared[:len(hashes) - n + 1] >= SIMILARITY * (n - SHINGLE_WORDS + 1))
-                  for n in sizes.tolist()]
-        sizes, starts = np.repeat(sizes, [len(s) for s in starts]), np.concatenate([np.zeros(0, np.int64), *starts])
+        lengths = self.lengths[SIMILARITY * (self.lengths - SHINGLE_WORDS + 1) <= len(runs)]
+        starts = []
+        for length in lengths.tolist():
+            n = min(length, len(hashes))
+            starts.append(np.flatnonzero(shared[n - SHINGLE_WORDS + 1:] - shared[:len(hashes) - n + 1] >= SIMILARITY * (length - SHINGLE_WORDS + 1)))
+        lengths, starts = np.repeat(lengths, [len(s) for s in starts]), np.concatenate([np.zeros(0, np.int64), *starts])
         if not len(starts):
             return []
+        sizes = np.minimum(lengths, len(hashes))
         found: dict[int, Match] = {}
-        for window, item in zip(*(x.tolist() for x in self.near(fingerprints(hashes, starts, sizes), sizes))):
+        for window, item in zip(*(x.tolist() for x in self.near(fingerprints(hashes, starts, sizes), lengths))):
             if item not in found:
                 start, size = int(starts[window]), int(sizes[window])
                 own = np.unique(runs[start:start + size - SHINGLE_WORDS + 1], return_counts=True)
@@ -160,7 +166,7 @@ def find_benchmark_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Documents with a passage that is at least 80 percent similar to a benchmark item (item_id, text).
 
     Returns doc_id, item_id, start_word, end_word (the most similar window) and similarity, one row for each document row
-    and item.  Case does not count.  Items of fewer than five words, null texts and empty tables match nothing.  Other
+    and item.  Windows are as long as the item; a document shorter than the item is compared as a whole.  Case does not count.  Items of fewer than five words, null texts and empty tables match nothing.  Other
     columns of both tables are not read.
     """
     kinds = docs.schema["doc_id"].dataType.simpleString(), items.schema["item_id"].dataType
