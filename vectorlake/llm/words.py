@@ -67,11 +67,11 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - before, sizes) + np.arange(before[-1] + sizes[-1])
 
 
-def split_words(data: np.ndarray, offsets: np.ndarray) -> Words:
-    """Find the words of every row."""
+def split_words(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = _SPACE) -> Words:
+    """Find the words of every row: the runs of bytes that ``separators`` (a flag for each byte value) doesn't mark."""
     if not len(data):
         return Words(data, np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(len(offsets), np.int64))
-    space = _SPACE[data]
+    space = separators[data]
     before = np.empty(len(data) + 1, bool)
     before[0] = before[-1] = True
     before[1:-1] = space[:-1]
@@ -147,3 +147,26 @@ def shingle_sets(words: Words, hashes: np.ndarray, size: int = 5) -> list[np.nda
         else:
             sets.append(np.zeros(0, np.uint64))
     return sets
+
+
+def row_hashes(column: pa.Array, separators: np.ndarray = _SPACE, fold_case: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all words of a text column, and the number of the first word of each row (and the end).
+
+    Texts are read in pieces of about CHUNK_BYTES that end between words, so a very long text takes few bytes a word.
+    """
+    data, offsets = column_bytes(column)
+    hashes, starts, start = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], 0
+    while start < len(data):
+        end = start + CHUNK_BYTES
+        while end < len(data):
+            gaps = np.flatnonzero(separators[data[end - CHUNK_BYTES:end]])
+            if len(gaps):
+                end += int(gaps[-1]) + 1 - CHUNK_BYTES
+                break
+            end += CHUNK_BYTES  # a word that is longer than a piece
+        piece = data[start:end]
+        words = split_words(piece, offsets[(offsets > start) & (offsets < start + len(piece))] - start, separators)
+        hashes.append(hash_words(words, fold_case))
+        starts.append(words.start + start)
+        start += len(piece)
+    return np.concatenate(hashes), np.searchsorted(np.concatenate(starts), offsets)
