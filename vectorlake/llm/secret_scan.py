@@ -37,11 +37,11 @@ RULES = [
     Rule("access", r"AKIA[A-Z0-9]+", 0, lambda match: match.end() - match.start() >= 16),
     Rule("hex", r"[0-9a-f]{32,}"),
     Rule("private_key", r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----"),
-    Rule("hosting_token", r"gh[pousr]_[A-Za-z0-9]{36,255}"),
-    Rule("chat_token", r"xox[abprs]-[A-Za-z0-9-]{10,255}"),
+    Rule("hosting_token", r"gh[pousr]_[A-Za-z0-9]{36,}+"),
+    Rule("chat_token", r"xox[abprs]-[A-Za-z0-9-]{10,}+"),
     Rule("cloud_key", r"AIza[A-Za-z0-9_-]{35}"),
-    Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,2048}\.eyJ[A-Za-z0-9_-]{8,4096}\.[A-Za-z0-9_-]{8,1024}"),
-    Rule("url_login", r"://[^\s:/@]{1,128}:[^\s:/@]{1,128}@[A-Za-z0-9]"),
+    Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}+\.eyJ[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]{8,}+"),
+    Rule("url_login", r"://[^\s:/@]++:[^\s:/@]++@[A-Za-z0-9]"),
 ]
 BASE_KINDS = ("assign", "access", "hex")
 MOST_STRINGS = 64  # alternatives that a stretch of a pattern may have and still count as known text
@@ -55,7 +55,7 @@ def trigram_query(pattern: str, flags: int = 0) -> Query:
 
     def close(strings: set[str]) -> None:
         if all(len(s) >= 3 for s in strings):
-            query.append([frozenset(s[i:i + 3].lower().encode() for i in range(len(s) - 2)) for s in strings])
+            query.append([frozenset(s[i:i + 3].lower().encode() for i in range(len(s) - 2)) for s in sorted(strings)])
 
     def walk(nodes: Iterable, before: set[str]) -> set[str]:
         """The strings that the pattern's current stretch of known text can be, after ``nodes``."""
