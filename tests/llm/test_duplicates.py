@@ -137,3 +137,13 @@ def test_similar_vectors_equal_brute_force(spark):
 @pytest.mark.parametrize("job", [near_duplicate_groups, remove_repeated_passages])
 def test_empty_tables(spark, job):
     assert job(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_different_texts_under_one_id_are_different_documents(spark):
+    first, second = " ".join(f"a{i}" for i in range(60)), " ".join(f"b{i}" for i in range(80))
+    docs = spark.createDataFrame([(1, second), (2, first), (2, f"{second} c"), (2, "x y z"), (3, f"{first} d e")], "doc_id long, text string")
+    kept = sorted(map(tuple, drop_near_duplicates(docs).collect()))
+    assert [r[0] for r in kept].count(2) in (1, 2) and (2, "x y z") in kept and len(kept) == 3
+    removed = sorted((r.doc_id, r.n_words, r.n_removed) for r in remove_repeated_passages(docs).collect())
+    assert [r[:2] for r in removed] == [(1, 80), (2, 3), (2, 60), (2, 81), (3, 62)]
+    assert {r[1]: r[2] for r in removed if r[1] in (80, 81, 3)} == {80: 0, 81: 80, 3: 0}

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from vectorlake.catalog import read_table
 from vectorlake.llm.components import connected_components, in_blocks, local_components, saved, tasks_together, whole_tasks
+from vectorlake.llm.row_keys import with_text_keys
 from vectorlake.llm.words import column_bytes, hash_words, mix, shingle_sets, split_words, text_chunks
 from vectorlake.session import spark_job
 
@@ -170,15 +171,18 @@ def near_duplicate_groups(docs: DataFrame, percent: int = SIMILARITY_PERCENT) ->
 def drop_near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """The rows of ``docs``, with all their columns, that stay when one document of each group is kept.
 
-    Of rows that repeat a doc_id one stays; rows without doc_id all stay.
+    Of rows that repeat a doc_id and its text one stays; different texts count as different documents even if they share a
+    doc_id.  Rows without doc_id all stay.
     """
-    removed = near_duplicate_groups(docs, percent).filter(~F.col("kept")).select("doc_id").distinct()
-    own = "_row_without_id"
-    while own in docs.columns:
-        own = f"_{own}"
-    rest = docs.join(removed, "doc_id", "left_anti").select(docs.columns)
-    return (rest.withColumn(own, F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id()))
-            .dropDuplicates(["doc_id", own]).drop(own))
+    key, own = "_text_key", "_row_without_id"
+    while key in docs.columns or own in docs.columns:
+        key, own = f"_{key}", f"_{own}"
+    keyed = with_text_keys(docs, key)
+    groups = near_duplicate_groups(keyed.select(F.col(key).alias("doc_id"), "text"), percent)
+    removed = groups.filter(~F.col("kept")).select(F.col("doc_id").alias(key)).distinct()
+    rest = keyed.join(removed, key, "left_anti")
+    return (rest.withColumn(own, F.when(F.col(key).isNull(), F.monotonically_increasing_id()))
+            .dropDuplicates([key, own]).select(docs.columns))
 
 
 @spark_job

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from vectorlake.catalog import read_table
 from vectorlake.llm.components import saved, tasks_together, whole_tasks
 from vectorlake.llm.fm_index import FmIndex
+from vectorlake.llm.row_keys import HIGH, with_text_keys
 from vectorlake.llm.words import Words, column_bytes, hash_runs, hash_words, ranges, split_words, text_chunks
 from vectorlake.session import spark_job
 
@@ -196,9 +197,12 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
 
     Words are the runs between ASCII white space, as they are.  Returns doc_id, n_words, n_removed, kept_sha256 (of the kept
     words joined by one space) and kept_text (null where nothing was removed).  Passages are judged on the input,
-    not on what is left.  A null text has no words.  Rows that repeat a doc_id get the result of one of them, and rows without
-    doc_id lose nothing.  Other columns of ``docs`` are not read.
+    not on what is left.  A null text has no words.  Rows that repeat a doc_id and its text get the same result.  Of different texts
+    under one doc_id, all but one count as documents with very large ids.  Rows without doc_id lose nothing.  Other
+    columns of ``docs`` are not read.
     """
+    named = with_text_keys(docs.select("doc_id", "text"), "_key")
+    docs = named.select(F.col("_key").alias("doc_id"), "text", F.col("doc_id").cast("long").alias("_named"))
     scanned = saved(_scan(docs))
     anchors = (scanned.filter("doc_id is not null").select("doc_id", F.explode(F.arrays_zip("positions", "keys")).alias("a"))
                .select("doc_id", F.col("a.positions").alias("position"), F.col("a.keys").alias("key")))
@@ -237,8 +241,9 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
 
     changed = (texts.select("doc_id", "text").join(removed, "doc_id").select("doc_id", "text", "removed")
                .mapInArrow(shortened, "doc_id long, n_removed long, new_sha256 string, kept_text string"))
-    return (scanned.select("doc_id", "n_words", "sha256").join(changed, "doc_id", "left")
-            .select("doc_id", "n_words", F.coalesce("n_removed", F.lit(0)).cast("long").alias("n_removed"),
+    further = docs.filter(F.col("doc_id") >= HIGH).select("doc_id", "_named").distinct()
+    return (scanned.select("doc_id", "n_words", "sha256").join(changed, "doc_id", "left").join(further, "doc_id", "left")
+            .select(F.coalesce("_named", "doc_id").alias("doc_id"), "n_words", F.coalesce("n_removed", F.lit(0)).cast("long").alias("n_removed"),
                     F.coalesce("new_sha256", "sha256").alias("kept_sha256"), "kept_text"))
 
 
