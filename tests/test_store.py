@@ -57,7 +57,7 @@ def test_suggested_names_avoid_every_name_in_use(spark, monkeypatch):
     suggested = ["park", "park", "lake", "lake", None, "hill"]
     requested = [None, None, None, None, "lake_1", None]
     units = spark.createDataFrame(
-        [(i, str(i), i, None, name, "csv", "f.csv", None) for i, name in enumerate(requested)], ingest.UNIT_DDL)
+        [(i, str(i), i, None, name, None, "csv", "f.csv", None) for i, name in enumerate(requested)], ingest.UNIT_DDL)
     monkeypatch.setattr(ingest, "_suggested_names", lambda *_: spark.createDataFrame(
         list(enumerate(suggested)), "unit_id long, suggested string"))
     counts = units.selectExpr("unit_id", "1 as total_rows", "1 as stored_rows")
