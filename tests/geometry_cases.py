@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 
 from vectorlake.catalog import GEOM_DDL
+from vectorlake.functions.planar import on_segment, orient
 
 FEATURE_DDL = f"id bigint, layer_id bigint, geometry {GEOM_DDL}, properties string"
 
@@ -40,3 +42,18 @@ BOWTIE = [(0, 0), (2, 2), (2, 0), (0, 2), (0, 0)]
 def features_df(spark, rows):
     """rows: (id, layer_id, geometry dict or None, properties text or None)."""
     return spark.createDataFrame(rows, FEATURE_DDL)
+
+
+def segments_meet(a, b, c, d):
+    """The segments a-b and c-d share a point."""
+    if orient(a, b, c) * orient(a, b, d) < 0 and orient(c, d, a) * orient(c, d, b) < 0:
+        return True
+    return on_segment(c, a, b) or on_segment(d, a, b) or on_segment(a, c, d) or on_segment(b, c, d)
+
+
+def point_distance(p, a, b):
+    """From point p to the segment a-b."""
+    dx, dy = b[0] - a[0], b[1] - a[1]
+    size = dx * dx + dy * dy
+    share = min(1.0, max(0.0, ((p[0] - a[0]) * dx + (p[1] - a[1]) * dy) / size)) if size else 0.0
+    return math.hypot(p[0] - a[0] - share * dx, p[1] - a[1] - share * dy)

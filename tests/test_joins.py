@@ -10,7 +10,7 @@ from collections import defaultdict
 import pyarrow.parquet as pq
 import pytest
 
-from tests.geometry_cases import features_df, polygon
+from tests.geometry_cases import features_df, point_distance, polygon, segments_meet
 from vectorlake.functions import planar
 from vectorlake.operators import network, spatial_join
 
@@ -24,10 +24,9 @@ def _read(spark, data_root, name):
 
 
 def _segment_distance(a, b, c, d):
-    if planar.segments_intersect(a, b, c, d):
+    if segments_meet(a, b, c, d):
         return 0.0
-    return min(planar._point_segment_distance(a, c, d), planar._point_segment_distance(b, c, d),
-               planar._point_segment_distance(c, a, b), planar._point_segment_distance(d, a, b))
+    return min(point_distance(a, c, d), point_distance(b, c, d), point_distance(c, a, b), point_distance(d, a, b))
 
 
 def _inside_area(p, rings):

@@ -17,7 +17,8 @@ from vectorlake import catalog
 from vectorlake.functions import geometry as geo
 from vectorlake.functions.draws import unit_draw
 from vectorlake.operators.spatial_join import CLEARANCE, MEET_DISTANCE, select_non_overlapping
-from vectorlake.operators.topology import _reasons, dissolve_boundaries
+from vectorlake.operators.topology import dissolve_boundaries
+from vectorlake.operators.validity import invalid_reasons
 from vectorlake.plans.store import with_sequence
 from vectorlake.session import checkpoint_dir, spark_job
 
@@ -114,8 +115,7 @@ def sample_zones(boundaries: DataFrame, zones: int = ZONES_PER_REGION, tries: in
     numbered = cands.join(region_ids, "region") \
         .withColumn("id", (F.col("layer_id") * (zones * tries) + F.col("point_id") * tries + F.col("try")).cast("long"))
     numbered = numbered.checkpoint(eager=True)
-    valid = numbered.join(numbered.select("id", "geometry").mapInArrow(_reasons, "id bigint, reason string")
-                          .where(F.col("reason").isNotNull()), "id", "left_anti")
+    valid = numbered.join(invalid_reasons(numbered.select("id", "geometry")), "id", "left_anti")
     layers = numbered.select(F.col("layer_id").alias("id"), F.lit(4326).alias("srid")).distinct()
     contained = polygons_in_boundary(valid.select("id", "layer_id", "geometry"), layers, boundaries, CLEARANCE)
     ok = valid.join(contained, ["id", "region"], "left_semi").checkpoint(eager=True)

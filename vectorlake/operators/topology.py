@@ -1,14 +1,12 @@
-"""Validity, repair, simplification, normalization, centroids and boundary dissolve.
+"""Repair, simplification, normalization, centroids and boundary dissolve.
 
-Ring work (crossing tests, even-odd union, Douglas-Peucker) runs as
-Arrow-batched Python on executors through ``mapInArrow``.  The JVM decides
-first which rows need it: points never reach Python, and only rows with
-line or polygon parts are sent.  Results are narrow projections, and copies
-of a feature are removed after the Python step on the small output.
+Repair and dissolving go through the union of areas, and only for the shapes that need it.  Simplification works on whole column
+batches; results that would break a valid shape are found by the validity job and simplified less.
 """
 
 from __future__ import annotations
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,97 +15,146 @@ from vectorlake import catalog
 from vectorlake.catalog import GEOM_DDL
 from vectorlake.functions import crs
 from vectorlake.functions import geometry as geo
-from vectorlake.functions import planar
+from vectorlake.operators.areas import merged_areas
 from vectorlake.operators.exchange import cleaned_properties_column
+from vectorlake.operators.validity import invalid_geometries, invalid_reasons
 from vectorlake.session import spark_job
 
 SIMPLIFY_TOLERANCE = 0.001
+SIMPLIFY_TRIES = 5  # each with a quarter of the tolerance before; then a shape stays as it is
 
 VERTEX_ARROW = pa.struct([("x", pa.float64()), ("y", pa.float64()), ("z", pa.float64())])
 GEOM_ARROW = pa.struct([("type", pa.string()), ("parts", pa.list_(pa.struct(
     [("dim", pa.int32()), ("rings", pa.list_(pa.list_(VERTEX_ARROW)))])))])
 
 
-def _needs_python(g) -> F.Column:
-    return F.exists(g["parts"], lambda p: p["dim"] >= 1) & geo.all_finite(g)
+def repaired_shapes(shapes: DataFrame) -> DataFrame:
+    """(id, geometry, repaired, flagged) for every row of ``shapes`` (id, geometry, ...; ids are unique).
 
-
-def _reasons(batches):
-    for b in batches:
-        rows = b.to_pylist()
-        out = [{"id": r["id"], "reason": planar.validity_reason(r["geometry"])} for r in rows]
-        yield pa.RecordBatch.from_pylist(out, schema=pa.schema([("id", pa.int64()), ("reason", pa.string())]))
-
-
-def invalid_geometries(features: DataFrame) -> DataFrame:
-    """Distinct features with a non-null, non-empty invalid geometry and the first reason."""
-    g = F.col("geometry")
-    base = features.select("id", "layer_id", g.alias("geometry"), g["type"].alias("geometry_type")) \
-        .where(g.isNotNull() & ~geo.is_empty(g))
-    non_finite = base.where(~geo.all_finite(g)).select("id", "layer_id", "geometry_type",
-                                                       F.lit("non_finite").alias("reason"))
-    checked = base.where(_needs_python(g)).select("id", "geometry") \
-        .mapInArrow(_reasons, "id bigint, reason string").where(F.col("reason").isNotNull())
-    python_side = checked.join(base.select("id", "layer_id", "geometry_type"), "id")
-    return catalog.distinct_rows(non_finite.unionByName(python_side), "id")
-
-
-def _repairs(batches):
-    for b in batches:
-        schema = pa.schema([("id", b.schema.field("id").type), ("geometry", GEOM_ARROW), ("repaired", pa.bool_()),
-                            ("flagged", pa.bool_())])
-        out = []
-        for r in b.to_pylist():
-            g, repaired, flagged = planar.repair(r["geometry"])
-            out.append({"id": r["id"], "geometry": g, "repaired": repaired, "flagged": flagged})
-        yield pa.RecordBatch.from_pylist(out, schema=schema)
-
-
-def repair_column_frame(df: DataFrame) -> DataFrame:
-    """(id, geometry, repaired, flagged) for every row of ``df`` (id, geometry, ...)."""
-    g = F.col("geometry")
-    needs = g.isNotNull() & (_needs_python(g) | ~geo.all_finite(g)) & F.exists(g["parts"], lambda p: p["dim"] >= 1)
-    id_type = df.schema["id"].dataType.simpleString()
-    python_side = df.where(needs).select("id", "geometry").mapInArrow(
-        _repairs, f"id {id_type}, geometry {GEOM_DDL}, repaired boolean, flagged boolean")
-    non_finite_points = (~geo.all_finite(g)) & g.isNotNull()
-    jvm_side = df.where(~F.coalesce(needs, F.lit(False))).select(
-        "id", "geometry", F.lit(False).alias("repaired"), F.coalesce(non_finite_points, F.lit(False)).alias("flagged"))
-    return jvm_side.unionByName(python_side)
+    Invalid shapes of polygons only, with finite coordinates, become the valid union of their parts.  Other invalid ones
+    stay as they are and are flagged.
+    """
+    reasons = invalid_reasons(shapes.select("id", "geometry")).checkpoint()
+    polygonal = F.coalesce(F.forall("geometry.parts", lambda p: p["dim"] == 2), F.lit(False))
+    broken = shapes.select("id", "geometry").join(reasons.filter("reason <> 'non_finite'").select("id"), "id").filter(polygonal)
+    fixed = merged_areas(broken).select("id", F.col("geometry").alias("_fixed"))
+    return (shapes.select("id", "geometry").join(reasons, "id", "left").join(fixed, "id", "left")
+            .select("id", F.coalesce("_fixed", "geometry").alias("geometry"), F.col("_fixed").isNotNull().alias("repaired"),
+                    (F.col("reason").isNotNull() & F.col("_fixed").isNull()).alias("flagged")))
 
 
 def repair_geometries(features: DataFrame) -> DataFrame:
-    fixed = repair_column_frame(features.select("id", "geometry"))
-    return catalog.distinct_rows(fixed.withColumn("area", geo.planar_area(F.col("geometry"))), "id")
+    """Distinct features with repaired polygons, whether they were repaired or flagged, and the resulting area."""
+    fixed = repaired_shapes(catalog.distinct_rows(features.select("id", "geometry"), "id"))
+    return fixed.withColumn("area", geo.planar_area(F.col("geometry")))
 
 
-def _simplified(batches, tolerance=SIMPLIFY_TOLERANCE):
-    for b in batches:
-        schema = pa.schema([("id", b.schema.field("id").type), ("geometry", GEOM_ARROW)])
-        out = [{"id": r["id"], "geometry": planar.simplify(r["geometry"], tolerance)} for r in b.to_pylist()]
-        yield pa.RecordBatch.from_pylist(out, schema=schema)
+def kept_vertices(x: np.ndarray, y: np.ndarray, ends: np.ndarray, area: np.ndarray, tolerance: np.ndarray) -> np.ndarray:
+    """Which vertices of many lines stay: all others lie within the line's tolerance of what stays.
 
-
-def simplify_geometries(df: DataFrame, tolerance: float = SIMPLIFY_TOLERANCE) -> DataFrame:
+    Line i has the vertices ``ends[i]:ends[i + 1]``; ``area`` marks the rings of polygons, which keep four.  Every round looks at all
+    open stretches at once and keeps the vertex of each that lies farthest from the stretch's chord.
+    """
+    line = np.repeat(np.arange(len(ends) - 1), np.diff(ends))
+    keep = np.zeros(len(x), bool)
+    some = np.diff(ends) > 0
+    keep[ends[:-1][some]] = keep[ends[1:][some] - 1] = True
+
+    def farthest(rows: np.ndarray, far: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Per group (they follow each other) the largest distance, and the first row that has it."""
+        starts = np.flatnonzero(np.append(True, groups[1:] != groups[:-1])) if len(rows) else np.zeros(0, int)
+        most = np.maximum.reduceat(far, starts) if len(rows) else far
+        hits = np.flatnonzero(far == np.repeat(most, np.diff(np.append(starts, len(rows)))))
+        first = hits[np.append(True, groups[hits][1:] != groups[hits][:-1])] if len(hits) else hits
+        return most, rows[first]
+
+    def from_chord(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each row's distance from the chord between the kept vertices around it, and the number of that stretch."""
+        cuts = np.flatnonzero(keep)
+        stretch = np.searchsorted(cuts, rows) - 1
+        a, b = cuts[stretch], cuts[stretch + 1]
+        dx, dy = x[b] - x[a], y[b] - y[a]
+        size = dx * dx + dy * dy
+        share = np.clip(((x[rows] - x[a]) * dx + (y[rows] - y[a]) * dy) / np.where(size > 0, size, 1), 0, 1)
+        return np.hypot(x[rows] - x[a] - share * dx, y[rows] - y[a] - share * dy), stretch
+
+    first, last = ends[:-1][line], ends[1:][line] - 1
+    loops = np.flatnonzero((x[first] == x[last]) & (y[first] == y[last]) & ~keep)
+    keep[farthest(loops, np.hypot(x[loops] - x[first[loops]], y[loops] - y[first[loops]]), line[loops])[1]] = True
+    rows = np.flatnonzero(~keep)
+    while len(rows):
+        far, stretch = from_chord(rows)
+        most, split = farthest(rows, far, stretch)
+        wide = most > tolerance[line[split]]
+        keep[split[wide]] = True
+        rows = rows[np.repeat(wide, np.unique(stretch, return_counts=True)[1]) & ~keep[rows]]
+    few = area & (np.bincount(line[keep], minlength=len(area)) < 4)
+    rows = np.flatnonzero(~keep & few[line])
+    keep[farthest(rows, from_chord(rows)[0], line[rows])[1]] = True
+    return keep
+
+
+def _simplified(batches):
+    for batch in batches:
+        parts = batch.column(1).field(1)
+        part = parts.values
+        rings = part.field(1)
+        ring = rings.values
+        vertices = ring.values
+        ends = ring.offsets.to_numpy()
+        dims = np.repeat(part.field(0).to_numpy(), np.diff(rings.offsets.to_numpy()))
+        of_part = np.repeat(batch.column(2).to_numpy(), np.diff(parts.offsets.to_numpy()))
+        keep = kept_vertices(vertices.field(0).to_numpy(), vertices.field(1).to_numpy(), ends, dims == 2,
+                             np.repeat(of_part, np.diff(rings.offsets.to_numpy())))
+        new_ends = np.concatenate([[0], np.cumsum(keep)])[ends]
+        new_ring = pa.ListArray.from_arrays(pa.array(new_ends, pa.int32()), vertices.filter(pa.array(keep)))
+        new_part = pa.StructArray.from_arrays([part.field(0), pa.ListArray.from_arrays(rings.offsets, new_ring)], ["dim", "rings"])
+        geometry = pa.StructArray.from_arrays([batch.column(1).field(0), pa.ListArray.from_arrays(parts.offsets, new_part)], ["type", "parts"])
+        yield pa.record_batch([batch.column(0), geometry], names=["id", "geometry"])
+
+
+def simplified_shapes(shapes: DataFrame, tolerance: float = SIMPLIFY_TOLERANCE) -> DataFrame:
+    """(id, geometry, vertex_count) of every row of ``shapes`` (id, geometry; ids are unique), simplified within ``tolerance``.
+
+    Valid shapes stay valid: those that a simplification breaks get a smaller tolerance, down to none.
+    """
     g = F.col("geometry")
-    needs = g.isNotNull() & F.exists(g["parts"], lambda p: p["dim"] >= 1)
-    id_type = df.schema["id"].dataType.simpleString()
-    python_side = df.where(needs).select("id", "geometry").mapInArrow(
-        lambda it: _simplified(it, tolerance), f"id {id_type}, geometry {GEOM_DDL}")
-    rest = df.where(~F.coalesce(needs, F.lit(False))).select("id", "geometry")
-    out = rest.unionByName(python_side)
-    return out.withColumn("vertex_count", geo.vertex_count(F.col("geometry")))
+    long = F.exists(g["parts"], lambda p: (p["dim"] >= 1) & F.exists(p["rings"], lambda r: F.size(r) > F.when(p["dim"] == 2, 4).otherwise(2)))
+    fit = F.coalesce(long & geo.all_finite(g), F.lit(False))
+    done = [shapes.filter(~fit).select("id", "geometry")]
+    rest = shapes.filter(fit).select("id", "geometry")
+    broken_before = None
+    for k in range(SIMPLIFY_TRIES):
+        tried = (rest.withColumn("tolerance", F.lit(tolerance / 4**k))
+                 .mapInArrow(_simplified, f"id {shapes.schema['id'].dataType.simpleString()}, geometry {GEOM_DDL}").checkpoint())
+        broken = invalid_reasons(tried).select("id")
+        if broken_before is None:  # what was invalid before may stay so
+            suspects = rest.join(broken, "id", "left_semi").checkpoint()
+            broken_before = invalid_reasons(suspects).select("id")
+            broken = suspects.select("id").join(broken_before, "id", "left_anti").checkpoint()
+        else:
+            broken = broken.checkpoint()
+        done.append(tried.join(broken, "id", "left_anti"))
+        rest = rest.join(broken, "id", "left_semi").checkpoint()
+        if rest.isEmpty():
+            break
+    else:
+        done.append(rest)
+    out = done[0]
+    for more in done[1:]:
+        out = out.unionByName(more)
+    return out.withColumn("vertex_count", geo.vertex_count(g))
 
 
 def simplify_layer(features: DataFrame, tolerance: float = SIMPLIFY_TOLERANCE) -> DataFrame:
-    return catalog.distinct_rows(simplify_geometries(features.select("id", "geometry"), tolerance), "id")
+    return simplified_shapes(catalog.distinct_rows(features.select("id", "geometry"), "id"), tolerance)
 
 
 def normalize_features(features: DataFrame, layers: DataFrame) -> DataFrame:
     """Reproject to EPSG:4326, repair, drop Z and clean properties; quarantine
     rows without a layer, or with null, empty or non-finite geometry."""
     reg = layers.select(F.col("id").alias("layer_id"), "srid", F.lit(True).alias("known"))
-    j = features.join(reg, "layer_id", "left")
+    j = catalog.distinct_rows(features, "id").join(reg, "layer_id", "left")
     g = F.col("geometry")
     reason = (F.when(F.col("known").isNull(), F.lit("no_layer"))
               .when(g.isNull(), F.lit("null_geometry"))
@@ -117,63 +164,46 @@ def normalize_features(features: DataFrame, layers: DataFrame) -> DataFrame:
     kept = marked.where(F.col("reason").isNull()).select(
         "id", "layer_id", crs.to_lonlat(g, F.col("srid")).alias("geometry"),
         cleaned_properties_column().alias("properties")).withColumn("geometry", geo.force_2d(g))
-    repaired = repair_column_frame(kept.select("id", "geometry")).select("id", "geometry")
+    repaired = repaired_shapes(kept.select("id", "geometry")).select("id", "geometry")
     good = kept.drop("geometry").join(repaired, "id").select(
         "id", "layer_id", "geometry", "properties", F.lit(False).alias("rejected"),
         F.lit(None).cast("string").alias("reason"))
     bad = marked.where(F.col("reason").isNotNull()).select(
         "id", "layer_id", F.lit(None).cast(GEOM_DDL).alias("geometry"),
         cleaned_properties_column().alias("properties"), F.lit(True).alias("rejected"), "reason")
-    return catalog.distinct_rows(good.unionByName(bad), "id")
+    return good.unionByName(bad)
 
 
 def feature_centroids(features: DataFrame, layers: DataFrame) -> DataFrame:
     """Centroid in EPSG:3857 metres after bringing to 4326 and repairing."""
     reg = layers.select(F.col("id").alias("layer_id"), "srid")
-    lonlat = features.join(reg, "layer_id").select("id", crs.to_lonlat(F.col("geometry"), F.col("srid"))
+    lonlat = catalog.distinct_rows(features, "id").join(reg, "layer_id").select("id", crs.to_lonlat(F.col("geometry"), F.col("srid"))
                                                    .alias("geometry"))
     polygonal = F.exists(F.col("geometry.parts"), lambda p: p["dim"] == 2)
     to_repair = lonlat.where(F.coalesce(polygonal, F.lit(False)))
     rest = lonlat.where(~F.coalesce(polygonal, F.lit(False)))
-    fixed = repair_column_frame(to_repair).select("id", "geometry")
+    fixed = repaired_shapes(to_repair).select("id", "geometry")
     merc = rest.unionByName(fixed).select("id", crs.to_web_mercator(F.col("geometry")).alias("geometry"))
     with_c = geo.with_centroid(merc)
-    return catalog.distinct_rows(with_c.select("id", F.col("centroid.x").alias("x"), F.col("centroid.y").alias("y")),
-                                 "id")
+    return with_c.select("id", F.col("centroid.x").alias("x"), F.col("centroid.y").alias("y"))
 
 
 # -- boundaries ------------------------------------------------------------------------------
-def _dissolve(table: pa.Table) -> pa.Table:
-    """applyInArrow body: all pieces of one region to one valid (Multi)Polygon."""
-    rows = table.to_pylist()
-    parts = []
-    for r in rows:
-        for p in (r["geometry"] or {}).get("parts") or []:
-            if p["dim"] == 2 and p["rings"]:
-                parts.append([planar.coords(ring) for ring in p["rings"]])
-    polys = planar.union_parts(parts)
-    out = [{"region": rows[0]["region"], "geometry": planar.polygons_to_geometry(polys),
-            "part_count": len(polys), "hole_count": sum(len(p) - 1 for p in polys)}]
-    return pa.Table.from_pylist(out, schema=pa.schema(
-        [("region", pa.string()), ("geometry", GEOM_ARROW), ("part_count", pa.int32()), ("hole_count", pa.int32())]))
-
-
 def dissolve_boundaries(boundaries: DataFrame) -> DataFrame:
     """Union each region's pieces (brought to EPSG:4326) into one geometry.
 
-    Boundaries are a handful of pieces per region, grouped by region; each
-    group's outline is stitched in one Python call.
+    A region is a shape of many rows, so no task holds its pieces: only the outline comes together.
     """
-    pieces = boundaries.select("region", crs.to_lonlat(F.col("geometry"), F.col("srid")).alias("geometry"))
-    out = pieces.groupBy("region").applyInArrow(
-        _dissolve, f"region string, geometry {GEOM_DDL}, part_count int, hole_count int")
-    return out.select("region", "geometry", geo.planar_area(F.col("geometry")).alias("area"),
-                      "part_count", "hole_count")
+    shapes = boundaries.select(F.col("region").alias("id"), crs.to_lonlat(F.col("geometry"), F.col("srid")).alias("geometry"))
+    out = merged_areas(shapes)
+    g = F.col("geometry")
+    return out.select(F.col("id").alias("region"), "geometry", geo.planar_area(g).alias("area"), F.size(g["parts"]).alias("part_count"),
+                      F.aggregate(g["parts"], F.lit(0), lambda n, p: n + F.size(p["rings"]) - 1).alias("hole_count"))
 
 
 def prepare_boundaries(boundaries: DataFrame, tolerance: float = SIMPLIFY_TOLERANCE) -> DataFrame:
     d = dissolve_boundaries(boundaries).select(F.col("region").alias("id"), "geometry")
-    s = simplify_geometries(d, tolerance)
+    s = simplified_shapes(d.checkpoint(), tolerance)
     return s.select(F.col("id").alias("region"), "geometry", "vertex_count")
 
 

@@ -17,6 +17,8 @@ SESSION_DEFAULTS = {
     "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Recording the source line of every column expression takes longer than most jobs on small tables.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
