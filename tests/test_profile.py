@@ -32,10 +32,8 @@ def _is_null(v):
 def _kind(v):
     if isinstance(v, bool):
         return "boolean"
-    if isinstance(v, int):
-        return "integer"
-    if isinstance(v, float):
-        return "double"
+    if isinstance(v, (int, float)):
+        return "integer" if v == int(v) else "double"
     if isinstance(v, str):
         return "string"
     return "array" if isinstance(v, list) else "object"
@@ -44,7 +42,7 @@ def _kind(v):
 def _key(v):
     k = _kind(v)
     if k in ("integer", "double"):
-        return ("n", float(v))
+        return ("n", v)
     if k in ("array", "object"):
         return (k, json.dumps(v, separators=(",", ":"), ensure_ascii=False, sort_keys=True))
     return (k, v)
@@ -131,7 +129,7 @@ def test_odd_values(spark):
     q = {r["attribute"]: r for r in profile.data_quality_profile(p).collect()}
     assert [r["attribute"] for r in sorted(profile.catalog_layer_attributes(p).collect(),
                                            key=lambda r: r["position"])] == ["a", "b", "c", "d", "e", "f"]
-    assert q["a"]["data_type"] == "double" and q["a"]["unique_values"] == 2
+    assert q["a"]["data_type"] == "integer" and q["a"]["unique_values"] == 2
     assert q["a"]["completeness"] == pytest.approx(50.0)
     assert q["b"]["data_type"] == "mixed" and q["b"]["unique_values"] == 4
     assert q["c"]["data_type"] == "double" and q["c"]["mean"] == 2.5 and q["c"]["std"] is None
@@ -154,3 +152,27 @@ def test_common_terms_rank_and_filter(spark):
              sorted(profile.common_terms(profile.column_samples(p)).collect(), key=lambda r: r["rank"])]
     # Tokens: x 4, Park 3 (first seen before Lake), Lake 3, City 2, then '-' (rank 5, not alphabetic).
     assert terms == [(1, "x", 4), (2, "Park", 3), (3, "Lake", 3), (4, "City", 2)]
+
+
+def test_numbers_count_by_value(spark):
+    columns = {
+        "whole": ["8.0", "7", "7e0", "-0.0", "0"],
+        "some": ["3", "2.5", "2.50", "25e-1", "1e2"],
+        "large": ["9007199254740992", "9007199254740993", "9007199254740993", "9007199254740992", "1e22"],
+        "small": ["1e-20", "1.5e-7", "-0.00012", "0.1", "123456789.125"],
+        "lists": ["[1]", "[2]", "[1]", "null", "null"],
+    }
+    rows = [(i, 1, point(i, i), "{" + ", ".join(f'"{k}": {v[i]}' for k, v in columns.items()) + "}") for i in range(5)]
+    p = profile.LayerProfile(features_df(spark, rows))
+    types = {r["attribute"]: r["attribute_type"] for r in profile.catalog_layer_attributes(p).collect()}
+    assert types == {"whole": "integer", "some": "double", "large": "integer", "small": "double", "lists": "array"}
+    quality = {r["attribute"]: (r["data_type"], r["unique_values"]) for r in profile.data_quality_profile(p).collect()}
+    assert quality == {"whole": ("integer", 3), "some": ("double", 3), "large": ("integer", 3), "small": ("double", 5),
+                       "lists": ("mixed", 3)}
+    modes = {r["attribute"]: (r["mode"], r["mode_count"]) for r in profile.column_modes(p).collect()}
+    assert modes["whole"] == ("0", 2) and modes["some"] == ("2.5", 3) and modes["large"] == ("9007199254740992", 2)
+    assert modes["small"] == ("-0.00012", 1)
+    samples = profile.column_samples(p).where("attribute in ('large', 'small')").orderBy("attribute", "position").collect()
+    assert [r["value"] for r in samples] == [
+        "9007199254740992", "9007199254740993", "9007199254740993", "9007199254740992", "1" + "0" * 22,
+        "0." + "0" * 19 + "1", "0.00000015", "-0.00012", "0.1", "123456789.125"]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 VARIANT_MAP = "map<string,variant>"
 TEXT_MAP = "map<string,string>"
 
-# JSON kinds reported for a value; numbers split by their token.
+# JSON kinds reported for a value; numbers split by whether they are whole.
 KIND_INTEGER = "integer"
 KIND_DOUBLE = "double"
 KIND_STRING = "string"
@@ -32,37 +32,44 @@ def text_map(props: Column) -> Column:
     return F.from_json(props, TEXT_MAP)
 
 
-def value_kind(v: Column, raw: Column | None = None) -> Column:
+def value_kind(v: Column) -> Column:
     """JSON kind of a variant value; NULL for null, NaN and infinities.
 
-    With the value's JSON text ``raw``, integer tokens (no fraction or
-    exponent) are ``integer`` and other numbers ``double`` (the variant
-    form alone stores 1.0 as an integral decimal).
+    Numbers count by value: 8.0 and 8e0 are ``integer`` like 8.
     """
     t = F.schema_of_variant(v)
     d = F.try_variant_get(v, "$", "double")
     finite = ~F.isnan(d) & (F.abs(d) != F.lit(float("inf")))
     is_number = t.rlike(r"^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL|DOUBLE|FLOAT)")
-    integral = raw.rlike(r"^-?[0-9]+$") if raw is not None else \
-        t.rlike(r"^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL\(\d+,0\))$")
     return (F.when(v.isNull() | (t == "VOID"), F.lit(None).cast("string"))
-            .when(is_number & integral, F.lit(KIND_INTEGER))
-            .when(is_number, F.when(finite, F.lit(KIND_DOUBLE)))
+            .when(is_number, F.when(finite, F.when(F.rint(d) == d, F.lit(KIND_INTEGER)).otherwise(F.lit(KIND_DOUBLE))))
             .when(t == "STRING", F.lit(KIND_STRING))
             .when(t == "BOOLEAN", F.lit(KIND_BOOLEAN))
             .when(t.startswith("ARRAY"), F.lit(KIND_ARRAY))
             .when(t.startswith("OBJECT"), F.lit(KIND_OBJECT)))
 
 
-def number_text(d: Column, raw: Column, kind: Column) -> Column:
-    """Shortest decimal text of a number: integer tokens as written, whole
-    doubles without a fraction, others from their exact decimal expansion."""
-    as_decimal = F.regexp_replace(F.regexp_replace(
-        d.cast("string").try_cast("decimal(38,18)").cast("string"), r"0+$", ""), r"\.$", "")
-    whole = (F.abs(d) < F.lit(1e15)) & (d == F.floor(d))
-    return (F.when(kind == KIND_INTEGER, raw)
-            .when(whole, d.cast("long").cast("string"))
-            .otherwise(F.coalesce(as_decimal, d.cast("string"))))
+def _plain_decimal(d: Column) -> Column:
+    """The shortest digits that identify a double, written without an exponent."""
+    text = F.abs(d).cast("string")
+    digits = F.regexp_replace(F.concat(F.substring(text, 1, 1), F.regexp_extract(text, r"\.([0-9]+)E", 1)), r"0+$", "")
+    exponent = F.regexp_extract(text, r"E(-?[0-9]+)$", 1).try_cast("int")
+    whole_digits = exponent + 1
+    expanded = (F.when(exponent < 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits))
+                .when(F.length(digits) <= whole_digits, F.rpad(digits, whole_digits, F.lit("0")))
+                .otherwise(F.concat(F.substring(digits, F.lit(1), whole_digits), F.lit("."),
+                                    F.substring(digits, whole_digits + 1, F.length(digits)))))
+    return F.concat(F.when(d < 0, F.lit("-")).otherwise(F.lit("")),
+                    F.when(text.contains("E"), expanded).otherwise(F.regexp_replace(text, r"\.?0+$", "")))
+
+
+def number_text(d: Column, raw: Column) -> Column:
+    """Shortest decimal text of a number, equal for equal values: whole numbers
+    keep all digits of their JSON text ``raw``, others those of the double ``d``."""
+    return (F.when(raw.rlike(r"^-?[1-9][0-9]*$"), raw)
+            .when(F.abs(d) < F.lit(1e15), F.when(F.rint(d) == d, d.cast("long").cast("string"))
+                  .otherwise(_plain_decimal(d)))
+            .otherwise(_plain_decimal(d)))
 
 
 def value_text(kind: Column, v: Column, raw: Column) -> Column:
@@ -70,7 +77,7 @@ def value_text(kind: Column, v: Column, raw: Column) -> Column:
     booleans as True or False, lists and objects as compact JSON."""
     d = F.try_variant_get(v, "$", "double")
     return (F.when(kind == KIND_STRING, raw)
-            .when(kind.isin(KIND_INTEGER, KIND_DOUBLE), number_text(d, raw, kind))
+            .when(kind.isin(KIND_INTEGER, KIND_DOUBLE), number_text(d, raw))
             .when(kind == KIND_BOOLEAN, F.when(raw == "true", F.lit("True")).otherwise(F.lit("False")))
             .when(kind.isin(KIND_ARRAY, KIND_OBJECT), raw))
 
@@ -81,11 +88,10 @@ def value_json(kind: Column, v: Column, raw: Column) -> Column:
             .when(kind.isNotNull(), raw))
 
 
-def distinct_key(kind: Column, text: Column, v: Column) -> Column:
+def distinct_key(kind: Column, text: Column) -> Column:
     """Equality key of a value: strings exactly, numbers by value, booleans,
     lists and objects by compact JSON text; each kind in its own namespace."""
-    d = F.try_variant_get(v, "$", "double")
-    return (F.when(kind.isin(KIND_INTEGER, KIND_DOUBLE), F.concat(F.lit("n:"), d.cast("string")))
+    return (F.when(kind.isin(KIND_INTEGER, KIND_DOUBLE), F.concat(F.lit("n:"), text))
             .when(kind.isNotNull(), F.concat(F.substring(kind, 1, 1), F.lit(":"), text)))
 
 
@@ -110,11 +116,11 @@ def explode_values(features: DataFrame, keep: list[str] | None = None) -> DataFr
         F.map_keys("ms").alias("attribute"), F.map_values("ms").alias("raw"), F.map_values("mv").alias("v"))))
     base = zipped.select(*keep, (F.col("pos") + 1).alias("pos"), F.col("col.attribute").alias("attribute"),
                          F.col("col.raw").alias("raw"), F.col("col.v").alias("v"))
-    with_kind = base.withColumn("kind", value_kind(F.col("v"), F.col("raw")))
+    with_kind = base.withColumn("kind", value_kind(F.col("v")))
     kind, v, raw = F.col("kind"), F.col("v"), F.col("raw")
     return with_kind.select(
         *keep, "pos", "attribute", "kind",
         F.when(kind.isin(KIND_INTEGER, KIND_DOUBLE), F.try_variant_get(v, "$", "double")).alias("num"),
         value_text(kind, v, raw).alias("text"),
         value_json(kind, v, raw).alias("json"),
-        distinct_key(kind, value_text(kind, v, raw), v).alias("vkey"))
+        distinct_key(kind, value_text(kind, v, raw)).alias("vkey"))

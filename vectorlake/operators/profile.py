@@ -180,6 +180,8 @@ def column_modes(p: LayerProfile) -> DataFrame:
     j = vc.join(numeric, ["layer_id", "attribute"])
     order = F.struct((-F.col("count")).alias("c"),
                      F.when(F.col("all_numbers"), F.col("num")).alias("num"),
+                     # Whole numbers above 2^53 that share a double still compare by value.
+                     F.when(F.col("all_numbers"), F.col("text").try_cast("decimal(38,0)")).alias("exact"),
                      F.col("text").alias("t"))
     return j.groupBy("layer_id", "attribute").agg(
         F.min_by(F.struct(F.col("text").alias("mode"), F.col("count").alias("mode_count")), order).alias("m")) \
@@ -193,13 +195,11 @@ def approx_attribute_cardinality(p: LayerProfile, relative_sd: float = 0.01) ->
 
 
 def catalog_layer_attributes(p: LayerProfile) -> DataFrame:
-    """Position and JSON type of each attribute: one kind, mixed, or NULL when all null."""
+    """Position and type of each attribute: that of the quality profile, and also array or object when all values are such."""
     s = p.stats
-    kinds = [("n_int", "integer"), ("n_dbl", "double"), ("n_bool", "boolean"),
-             ("n_str", "string"), ("n_arr", "array"), ("n_obj", "object")]
-    present = sum(F.when(F.col(c) > 0, 1).otherwise(0) for c, _ in kinds)
-    single = F.coalesce(*[F.when(F.col(c) > 0, F.lit(name)) for c, name in kinds])
-    attr_type = F.when(present == 0, F.lit(None).cast("string")).when(present == 1, single).otherwise(F.lit("mixed"))
+    attr_type = (F.when((F.col("n_arr") > 0) & (F.col("n_arr") == F.col("nonnull")), F.lit("array"))
+                 .when((F.col("n_obj") > 0) & (F.col("n_obj") == F.col("nonnull")), F.lit("object"))
+                 .otherwise(F.col("data_type")))
     return s.select("layer_id", F.col("position").cast("int").alias("position"), "attribute",
                     attr_type.alias("attribute_type"))
 
