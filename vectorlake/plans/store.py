@@ -1,16 +1,25 @@
 """The layer store: four Parquet tables and the jobs that maintain them.
 
 Tables: ``spatial_layers`` (the registry), ``stored_features`` (partitioned by
-layer_id), ``layer_attributes`` and ``upload_history``.  A table is a list of
-Parquet folders named in a small pointer file.  Appends add a folder; rewrites
-write a new folder and repoint, so readers never see a half-written table and
-nothing is deleted in place.  The store assumes one writer at a time.
+layer_id), ``layer_attributes`` and ``upload_history``; jobs may add their own.
+A table is a list of Parquet folders.  Appends add a folder, rewrites replace
+the list, and deletes add a folder of deleted keys that readers leave out, so
+nothing is changed in place.
+
+Numbered commit files list the folders of all tables.  Each is moved into place
+whole and never replaced: readers see all changes of a transaction or none, a
+stop at any point leaves the last commit valid, and of two writers that start
+from the same commit the later one gets a ``StoreConflict`` and loses no rows of
+the other.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
+from contextlib import contextmanager
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,47 +44,85 @@ STORE_TABLES = {
 PARTITION_COLUMNS = {"stored_features": ["layer_id"]}
 
 
+DELETED_KEYS = "deleted:"  # marks a folder of deleted keys in a table's list; it applies to the folders before it
+
+
+class StoreConflict(RuntimeError):
+    """Another writer committed since this transaction began; run it again."""
+
+
 class LayerStore:
     """Versioned Parquet tables below one root folder."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        jvm = spark.sparkContext._jvm
-        self._Path = jvm.org.apache.hadoop.fs.Path
-        self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-    # -- pointer files -------------------------------------------------
-    def _pointer(self, name: str):
-        return self._Path(f"{self.root}/_tables/{name}")
-
-    def folders(self, name: str) -> list[str] | None:
-        """The folders of a table, or None when the table does not exist."""
-        p = self._pointer(name)
-        if not self._fs.exists(p):
-            return None
-        stream = self._fs.open(p)
+        self._hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+        self._conf = spark.sparkContext._jsc.hadoopConfiguration()
+        self._fs = self._hadoop.Path(self.root).getFileSystem(self._conf)
+        self._staged: dict[str, list[str] | None] | None = None  # all tables, while a transaction is open
+
+    # -- commits -------------------------------------------------------
+    def _commit_path(self, name: str):
+        return self._hadoop.Path(f"{self.root}/_commits/{name}")
+
+    def _last_commit(self) -> tuple[int, dict[str, list[str] | None]]:
+        """Number and table lists of the newest commit; 0 and none in a new store."""
+        folder = self._hadoop.Path(f"{self.root}/_commits")
+        if not self._fs.exists(folder):
+            return 0, {}
+        names = [f.getPath().getName() for f in self._fs.listStatus(folder)]
+        number = max((int(n) for n in names if n.isdigit()), default=0)
+        if number == 0:
+            return 0, {}
+        stream = self._fs.open(self._commit_path(f"{number:012d}"))
         try:
-            reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
-                self.spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-            lines = []
-            line = reader.readLine()
-            while line is not None:
-                lines.append(line)
-                line = reader.readLine()
+            text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
         finally:
             stream.close()
-        if not lines or lines[0] != "exists":
-            return None
-        return [x for x in lines[1:] if x]
+        return number, json.loads(text)
 
-    def _set_folders(self, name: str, folders: list[str] | None) -> None:
-        out = self._fs.create(self._pointer(name), True)
+    def _publish(self, number: int, tables: dict[str, list[str] | None]) -> None:
+        draft, final = self._commit_path(f"draft-{uuid.uuid4().hex}"), self._commit_path(f"{number:012d}")
+        out = self._fs.create(draft, False)
         try:
-            text = "dropped\n" if folders is None else "exists\n" + "".join(f + "\n" for f in folders)
-            out.write(bytearray(text.encode("utf-8")))
+            out.write(bytearray(json.dumps(tables).encode("utf-8")))
         finally:
             out.close()
+        keep_existing = self.spark.sparkContext._gateway.new_array(self._hadoop.Options.Rename, 0)
+        try:
+            self._hadoop.FileContext.getFileContext(draft.toUri(), self._conf).rename(draft, final, keep_existing)
+        except Py4JJavaError as error:
+            if self._fs.exists(final):
+                raise StoreConflict(f"commit {number} of {self.root} was made by another writer") from error
+            raise
+
+    @contextmanager
+    def transaction(self):
+        """Make all changes inside the block visible together, or none if it fails.
+
+        Inside the block this store object reads its own changes.  A block within another joins it.
+        """
+        if self._staged is not None:
+            yield self
+            return
+        number, before = self._last_commit()
+        self._staged = dict(before)
+        try:
+            yield self
+            if self._staged != before:
+                self._publish(number + 1, self._staged)
+        finally:
+            self._staged = None
+
+    def folders(self, name: str) -> list[str] | None:
+        """The folders of a table, or None when the table does not exist."""
+        tables = self._staged if self._staged is not None else self._last_commit()[1]
+        return tables.get(name)
+
+    def _set_folders(self, name: str, folders: list[str] | None) -> None:
+        with self.transaction():
+            self._staged[name] = folders
 
     # -- table operations ------------------------------------------------
     def exists(self, name: str) -> bool:
@@ -91,6 +138,10 @@ class LayerStore:
         schema = self.schema(name)
         df = self.spark.createDataFrame([], schema)
         for f in folders:
+            if f.startswith(DELETED_KEYS):
+                keys = self.spark.read.parquet(f.removeprefix(DELETED_KEYS))
+                df = df.join(keys, keys.columns, "left_anti")
+                continue
             # A partitioned folder written with no rows holds no file to take a schema from.
             own = f.startswith(f"{self.root}/")
             part = (self.spark.read.schema(schema) if own else self.spark.read).parquet(f)
@@ -112,14 +163,42 @@ class LayerStore:
         self._set_folders(name, [self._write_folder(name, empty)])
 
     def overwrite(self, name: str, df: DataFrame) -> None:
-        self._set_folders(name, [self._write_folder(name, df)])
+        with self.transaction():
+            self._set_folders(name, [self._write_folder(name, df)])
 
     def append(self, name: str, df: DataFrame) -> None:
-        current = self.folders(name)
-        if current is None:
-            self.create(name)
-            current = self.folders(name)
-        self._set_folders(name, current + [self._write_folder(name, df)])
+        with self.transaction():
+            if not self.exists(name):
+                self.create(name)
+            self._set_folders(name, self.folders(name) + [self._write_folder(name, df)])
+
+    def delete(self, name: str, keys: DataFrame) -> None:
+        """Delete the rows whose values in the columns of ``keys`` stand there.
+
+        Only the keys are written.  Later reads leave the rows out, and ``compact`` drops them for good.
+        """
+        with self.transaction():
+            folder = f"{self.root}/{name}/deleted-{uuid.uuid4().hex[:12]}"
+            keys.distinct().write.mode("errorifexists").parquet(folder)
+            self._set_folders(name, self.folders(name) + [DELETED_KEYS + folder])
+
+    def compact(self, name: str) -> None:
+        """Write a table anew as one folder without its deleted rows."""
+        with self.transaction():
+            self.overwrite(name, self.read(name))
+
+    def add_folder(self, name: str, df: DataFrame) -> None:
+        """Append rows to a table of a job's own, with the columns that ``df`` has; ``folders`` lists its Parquet."""
+        with self.transaction():
+            folder = f"{self.root}/{name}/v-{uuid.uuid4().hex[:12]}"
+            df.write.mode("errorifexists").parquet(folder)
+            self._set_folders(name, (self.folders(name) or []) + [folder])
+
+    def replace_folder(self, name: str, df: DataFrame) -> None:
+        """Like ``add_folder``, but the new rows take the place of all earlier ones."""
+        with self.transaction():
+            self._set_folders(name, None)
+            self.add_folder(name, df)
 
     def drop(self, name: str) -> None:
         self._set_folders(name, None)
@@ -135,9 +214,10 @@ class LayerStore:
 def seeded_store(spark: SparkSession, data_dir: str, root: str | None = None) -> LayerStore:
     """A store whose registry and features are the given input tables."""
     store = LayerStore(spark, root or store_root(spark))
-    for name in ("spatial_layers", "stored_features"):
-        if not store.exists(name):
-            store.attach(name, f"{data_dir.rstrip('/')}/{name}.parquet")
+    with store.transaction():
+        for name in ("spatial_layers", "stored_features"):
+            if not store.exists(name):
+                store.attach(name, f"{data_dir.rstrip('/')}/{name}.parquet")
     return store
 
 
@@ -244,19 +324,17 @@ def delete_report(layers: DataFrame, features: DataFrame, requests: DataFrame) -
 
 
 def delete_layers(store: LayerStore, requests: DataFrame) -> DataFrame:
-    """Remove requested layers: features first, then attributes and history,
-    then the registry rows.  Returns the report; a rerun removes nothing more."""
-    layers = store.read("spatial_layers")
-    feats = store.read("stored_features")
-    # Table versions are immutable, so the report, computed lazily from the
-    # versions read here, stays correct after the rewrites below.
-    report = delete_report(layers, feats, requests)
-    targets = requests.where(F.lower("action") == "delete").select("layer_id").distinct()
-    store.overwrite("stored_features", feats.join(targets, "layer_id", "left_anti"))
-    for name, key in (("layer_attributes", "layer_id"), ("upload_history", "layer_id")):
-        if store.exists(name):
-            store.overwrite(name, store.read(name).join(targets, key, "left_anti"))
-    store.overwrite("spatial_layers", layers.join(targets.withColumnRenamed("layer_id", "id"), "id", "left_anti"))
+    """Remove requested layers with their features, attributes and history in one
+    commit, without rewriting other layers.  Returns the report; a rerun removes
+    nothing more."""
+    with store.transaction():
+        # The report is computed lazily from the folders listed here, so the deletes below don't change it.
+        report = delete_report(store.read("spatial_layers"), store.read("stored_features"), requests)
+        targets = requests.where(F.lower("action") == "delete").select("layer_id").where("layer_id is not null").distinct()
+        for name in ("stored_features", "layer_attributes", "upload_history"):
+            if store.exists(name):
+                store.delete(name, targets)
+        store.delete("spatial_layers", targets.select(F.col("layer_id").alias("id")))
     return report
 
 
@@ -397,10 +475,14 @@ def register_layers_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @spark_job
 def restyle_layers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite the registry with the requested styles; the store's ``restyle_report`` table gets the rows affected
+    by each request."""
     store = seeded_store(spark, data_dir)
-    updated, _affected = restyle_layers(store.read("spatial_layers"),
-                                        catalog.read_table(spark, data_dir, "layer_requests"))
-    store.overwrite("spatial_layers", updated)
+    with store.transaction():
+        updated, affected = restyle_layers(store.read("spatial_layers"),
+                                           catalog.read_table(spark, data_dir, "layer_requests"))
+        store.add_folder("restyle_report", affected)
+        store.overwrite("spatial_layers", updated)
     return store.read("spatial_layers")
 
 
