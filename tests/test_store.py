@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+import math
+import random
 
 import pytest
 
@@ -33,17 +35,22 @@ def test_appending_no_features_leaves_the_table_readable(spark):
 
 
 def test_every_vector_is_with_its_nearest_centre(spark):
-    rows = [(layer, i, [10.0 * (i % 3) + 0.01 * i, float(layer)]) for layer in (1, 2) for i in range(30)]
-    labels = kmeans_all_layers(spark.createDataFrame(rows, "layer_id long, id long, v array<double>"), k_max=3).collect()
-    place = {(layer, i): v[0] for layer, i, v in rows}
-    members: dict[tuple, list[float]] = {}
+    """Overlapping clouds, where stopping early would leave vectors with a farther centre."""
+    draw = random.Random(5)
+    rows = [(layer, i, [draw.gauss(i % 4, 1.0), draw.gauss(layer, 1.0)]) for layer in (1, 2, 3) for i in range(150)]
+    rows += [(4, i, [1.0, 1.0]) for i in range(5)]
+    labels = kmeans_all_layers(spark.createDataFrame(rows, "layer_id long, id long, v array<double>")).collect()
+    assert len(labels) == len(rows)
+    place = {(layer, i): v for layer, i, v in rows}
+    members: dict[tuple, list[list[float]]] = {}
     for r in labels:
         members.setdefault((r.layer_id, r.label), []).append(place[r.layer_id, r.id])
-    centres = {key: sum(v) / len(v) for key, v in members.items()}
-    assert len(labels) == 60
+    centres = {key: [sum(x) / len(v) for x in zip(*v)] for key, v in members.items()}
+    assert sum(layer == 4 for layer, _ in centres) == 1 and sum(layer == 1 for layer, _ in centres) == 5
     for (layer, label), own in members.items():
-        others = [c for (of, _), c in centres.items() if of == layer]
-        assert all(abs(x - centres[layer, label]) <= min(abs(x - c) for c in others) + 1e-6 for x in own)
+        for v in own:
+            nearest = min(math.dist(v, c) ** 2 for (of, _), c in centres.items() if of == layer)
+            assert math.dist(v, centres[layer, label]) ** 2 <= nearest * (1 + 1e-6) + 1e-18
 
 
 def test_numbers_follow_the_order_without_gaps(spark):

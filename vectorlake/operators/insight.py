@@ -9,6 +9,8 @@ thousands costs the same number of jobs as one layer.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,12 +21,12 @@ from vectorlake.functions import properties as props
 from vectorlake.functions.draws import unit_draw
 from vectorlake.operators import layer_stats, profile
 from vectorlake.operators.topology import feature_centroids
-from vectorlake.session import checkpoint_dir, spark_job
+from vectorlake.session import checkpoint_counting, checkpoint_dir, spark_job
 
 CLUSTER_MIN_FEATURES = 100
 MAX_CLUSTERS = 5
 KMEANS_SEED = 42
-KMEANS_TOLERANCE = 1e-6  # k-means ends when no layer's summed squared distance falls by a larger share
+KMEANS_TOLERANCE = 1e-7  # the share of its squared distance that a vector may still gain by changing its cluster
 NAME_LENGTH = 50
 WORD_PATTERN = r"[A-Za-z]+"
 # Common English words that are not nouns, used by the noun rule for names.
@@ -181,46 +183,45 @@ def _sq_dist(a, b):
     return F.aggregate(F.zip_with(a, b, lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda s, t: s + t)
 
 
+def _centres(assigned: DataFrame) -> DataFrame:
+    """(layer_id, cents): each layer's cluster means in label order, as (label, v)."""
+    sums = assigned.select("layer_id", "label", F.posexplode("v").alias("d", "x")).groupBy(
+        "layer_id", "label", "d").agg(F.avg("x").alias("x"))
+    means = sums.groupBy("layer_id", "label").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("d", "x"))), lambda s: s["x"]).alias("v"))
+    return means.groupBy("layer_id").agg(F.array_sort(F.collect_list(F.struct("label", "v"))).alias("cents"))
+
+
 def kmeans_all_layers(vectors: DataFrame, k_max: int = MAX_CLUSTERS, seed: int = KMEANS_SEED) -> DataFrame:
     """Lloyd's k-means for every layer at once: (layer_id, id, label).
 
     Seeds are the first k distinct vectors of each layer in hash order of
-    (seed, layer, id), so a fixed seed and input repeat the same fit.  Rounds
-    stop when no layer's summed squared distance falls by more than KMEANS_TOLERANCE.
+    (seed, layer, id), so a fixed seed and input repeat the same fit.  A vector
+    moves only to a centre that is nearer by more than KMEANS_TOLERANCE, and the
+    rounds end when none moves: then each one is with a nearest centre of the
+    final clusters.  Every move lowers the summed distance, so rounds can't repeat.
     """
-    spark = vectors.sparkSession
-    checkpoint_dir(spark)
+    checkpoint_dir(vectors.sparkSession)
     ranked = vectors.withColumn("h", unit_draw(seed, F.col("layer_id"), F.col("id"), 0))
     distinct_vecs = ranked.groupBy("layer_id", "v").agg(F.min("h").alias("h"))
     w = Window.partitionBy("layer_id").orderBy("h")
-    seeds = distinct_vecs.withColumn("c", F.row_number().over(w) - 1).where(F.col("c") < k_max)
-    centroids = seeds.groupBy("layer_id").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("c", "v"))), lambda s: s["v"]).alias("cents")) \
-        .checkpoint(eager=True)
-    before = None
+    seeds = distinct_vecs.withColumn("label", F.row_number().over(w) - 1).where(F.col("label") < k_max)
+    centres = seeds.groupBy("layer_id").agg(F.array_sort(F.collect_list(F.struct("label", "v"))).alias("cents"))
+    assigned = vectors.select("layer_id", "id", "v", F.lit(-1).alias("label"))
     while True:
-        assigned = vectors.join(centroids, "layer_id").select(
-            "layer_id", "id", "v",
-            F.aggregate(F.sequence(F.lit(0), F.size("cents") - 1),
-                        F.struct(F.lit(-1).alias("best"), F.lit(float("inf")).alias("d")),
-                        lambda acc, i: F.when(_sq_dist(F.col("v"), F.col("cents")[i]) < acc["d"],
-                                              F.struct(i.alias("best"), _sq_dist(F.col("v"), F.col("cents")[i])
-                                                       .alias("d"))).otherwise(acc)).alias("near")) \
-            .select("layer_id", "id", "v", F.col("near.best").alias("label"), F.col("near.d").alias("distance"))
-        assigned = assigned.checkpoint(eager=True)
-        spread = assigned.groupBy("layer_id").agg(F.sum("distance").alias("spread")).checkpoint(eager=True)
-        if before is not None:
-            falling = spread.join(before, "layer_id").where(F.col("last") - F.col("spread") > KMEANS_TOLERANCE * F.col("last"))
-            if falling.isEmpty():
-                return assigned.select("layer_id", "id", "label")
-        before = spread.withColumnRenamed("spread", "last")
-        sums = assigned.select("layer_id", "label", F.posexplode("v").alias("d", "x")).groupBy(
-            "layer_id", "label", "d").agg(F.avg("x").alias("x"))
-        means = sums.groupBy("layer_id", "label").agg(
-            F.transform(F.array_sort(F.collect_list(F.struct("d", "x"))), lambda s: s["x"]).alias("mean"))
-        centroids = means.groupBy("layer_id").agg(
-            F.transform(F.array_sort(F.collect_list(F.struct("label", "mean"))), lambda s: s["mean"]).alias("cents")) \
-            .checkpoint(eager=True)
+        distances = F.transform("cents", lambda c: F.struct(_sq_dist(F.col("v"), c["v"]).alias("d"), c["label"].alias("label")))
+        measured = assigned.join(centres, "layer_id").select("layer_id", "id", "v", "label", distances.alias("near"))
+        best = F.array_min("near")
+        own = F.filter("near", lambda n: n["label"] == F.col("label"))
+        moves = (F.size(own) == 0) | (best["d"] < F.get(own, F.lit(0))["d"] * (1 - KMEANS_TOLERANCE))
+        # Apart from the next step, where "label" inside the filter would mean the new label.
+        judged = measured.select("layer_id", "id", "v", "label", best["label"].alias("nearest"), moves.alias("moved"))
+        assigned, moved = checkpoint_counting(
+            judged.select("layer_id", "id", "v", F.when(F.col("moved"), F.col("nearest")).otherwise(F.col("label"))
+                          .alias("label"), "moved"), F.col("moved"))
+        if moved == 0:
+            return assigned.select("layer_id", "id", "label")
+        centres = _centres(assigned)
 
 
 def cluster_features(inputs: DataFrame) -> DataFrame:
@@ -243,22 +244,34 @@ def features_used(inputs: DataFrame) -> DataFrame:
         .alias("features_used"))
 
 
-def analyze_layers(p: profile.LayerProfile, raw: DataFrame, layers: DataFrame) -> DataFrame:
+@dataclass
+class LayerAnalysis:
+    """What an analysis finds: one row per layer, and the tables that it sums up."""
+    layers: DataFrame
+    quality: DataFrame
+    labels: DataFrame
+    features_used: DataFrame
+
+
+def analyze_layers(p: profile.LayerProfile, raw: DataFrame, layers: DataFrame) -> LayerAnalysis:
     summary = profile.dataset_summary(p).select("layer_id", "feature_count")
     registered = layers.select(F.col("id").alias("layer_id"))
-    quality = profile.data_quality_profile(p).groupBy("layer_id").agg(F.count("*").alias("quality_rows"))
+    quality = profile.data_quality_profile(p).join(registered, "layer_id", "left_semi").checkpoint(eager=True)
     inputs = cluster_inputs(p, raw, layers).checkpoint(eager=True)
-    clusters = cluster_features(inputs).select("layer_id", "n_clusters").distinct()
+    labels = cluster_features(inputs).checkpoint(eager=True)
+    clusters = labels.groupBy("layer_id").agg(F.first("n_clusters").alias("n_clusters"))
+    quality_rows = quality.groupBy("layer_id").agg(F.count("*").alias("quality_rows"))
     desc = describe_layers(p, raw, layers)
-    j = (summary.join(registered, "layer_id", "left_semi").join(quality, "layer_id", "left")
+    j = (summary.join(registered, "layer_id", "left_semi").join(quality_rows, "layer_id", "left")
          .join(clusters, "layer_id", "left").join(desc, "layer_id", "left"))
     clustered = F.col("n_clusters").isNotNull()
     text = F.when(clustered, F.concat(F.col("description"), F.lit(" The data can be naturally grouped into "),
                                       F.col("n_clusters").cast("string"),
                                       F.lit(" clusters based on its attributes."))).otherwise(F.col("description"))
-    return j.select("layer_id", "feature_count", F.coalesce("quality_rows", F.lit(0)).cast("long").alias("quality_rows"),
-                    clustered.alias("clustered"), F.col("n_clusters").cast("int").alias("n_clusters"),
-                    text.alias("description"))
+    found = j.select("layer_id", "feature_count", F.coalesce("quality_rows", F.lit(0)).cast("long").alias("quality_rows"),
+                     clustered.alias("clustered"), F.col("n_clusters").cast("int").alias("n_clusters"),
+                     text.alias("description"))
+    return LayerAnalysis(found, quality, labels, features_used(inputs))
 
 
 def _load(spark, data_dir):
@@ -290,9 +303,24 @@ def cluster_inputs_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @spark_job
 def cluster_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cluster_features(cluster_inputs(*_load(spark, data_dir)).checkpoint(eager=True))
+    """Cluster labels; the store's ``cluster_attributes`` table gets the attributes that each layer was clustered by."""
+    from vectorlake.plans.store import seeded_store
+    checkpoint_dir(spark)
+    inputs = cluster_inputs(*_load(spark, data_dir)).checkpoint(eager=True)
+    seeded_store(spark, data_dir).replace_folder("cluster_attributes", features_used(inputs))
+    return cluster_features(inputs)
 
 
 @spark_job
 def analyze_layer_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analyze_layers(*_load(spark, data_dir))
+    """Analysis of each layer; the store gets its parts as the tables ``layer_quality``, ``cluster_labels`` and
+    ``cluster_attributes``."""
+    from vectorlake.plans.store import seeded_store
+    checkpoint_dir(spark)
+    found = analyze_layers(*_load(spark, data_dir))
+    store = seeded_store(spark, data_dir)
+    with store.transaction():
+        store.replace_folder("layer_quality", found.quality)
+        store.replace_folder("cluster_labels", found.labels)
+        store.replace_folder("cluster_attributes", found.features_used)
+    return found.layers
