@@ -12,7 +12,7 @@ import pytest
 from vectorlake.plans.store import LayerStore, StoreConflict, delete_layers, reset_tables
 from vectorlake.session import scratch_path
 from vectorlake.sources.shapefile import dbf_records, shp_records
-from vectorlake.streaming.arrivals import run_arrivals
+from vectorlake.streaming.arrivals import run_arrivals, upload_outcomes
 
 
 def _store(spark) -> LayerStore:
@@ -125,3 +125,14 @@ def test_damaged_shapefile_members_keep_their_whole_records():
     found = shp_records((bytes(head) + records)[:-4])
     assert found[0][1]["type"] == "Point" and found[1] == (2, None)
     assert shp_records(b"cut") == [] and dbf_records(b"cut") == ([], [])
+
+
+def test_arrivals_from_a_table_of_several_files(spark, tmp_path):
+    """Made-up uploads of a type that no job loads."""
+    columns = ("file_id bigint, request_id string, file_name string, declared_type string, size_bytes bigint, arrived_at timestamp, "
+               "requested_name string, requested_description string, lat_column string, lon_column string, selected_layer string")
+    files = [(k, f"r{k}", f"{k}.kml", "kml", 1, dt.datetime(2026, 6, 1), *[None] * 5) for k in range(4)]
+    spark.createDataFrame(files, columns).repartition(3).write.parquet(f"{tmp_path}/landing_files.parquet")
+    store = _store(spark)
+    status = run_arrivals(spark, str(tmp_path), store, f"{store.root}/progress")
+    assert [tuple(r) for r in upload_outcomes(status).collect()] == [("kml", "failed", 4, 0)]
