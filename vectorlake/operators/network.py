@@ -3,14 +3,20 @@ route features, all as DataFrame jobs over node and edge tables.
 
 Connected components use the large-star / small-star rounds of Kiveris et al.
 ("Connected Components in MapReduce and Beyond", SoCC 2014), which settle in
-a logarithmic number of rounds.  Shortest paths run Bellman-Ford for all
-trip origins at once, relaxing only the frontier improved in the previous
-round.  Loops cut their lineage with reliable checkpoints and raise at a
+a logarithmic number of rounds.  Shortest paths are searched for all trip
+origins at once in cells of neighbouring nodes: a round searches every cell
+that was newly reached and hands on what leaves it, so the number of rounds
+grows with the cells on a path and not with its nodes.  Loops cut their lineage with reliable checkpoints and raise at a
 round limit instead of returning a partial answer.
 """
 
 from __future__ import annotations
 
+import heapq
+import math
+from collections import defaultdict
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +32,7 @@ SEED = 42
 VEHICLES = ("car", "truck", "bike")
 METRES_PER_MILE = 1609.34
 MAX_ROUNDS = 100000
+CELL_NODES = 2000  # so many nodes are searched in one go
 START = "2026-01-01 00:00:00"
 
 
@@ -127,58 +134,112 @@ def sample_trips(clipped: DataFrame, trips: int = TRIPS_PER_REGION, seed: int =
                     "speed_mph", "vehicle_type", "start_time"))
 
 
-def shortest_paths(graph: DataFrame, sources: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """Bellman-Ford from every (region, origin) at once over directed weighted
-    edges (region, u, v, w).  Returns (region, origin, node, dist, pred).
-
-    Each round relaxes only the frontier improved in the previous round.  The
-    state keeps one predecessor per (origin, node), so a round writes one small
-    reliable checkpoint that both ends the round and cuts the plan's lineage.
+def street_cells(nodes: DataFrame, cell_nodes: int = CELL_NODES) -> DataFrame:
+    """(node, cell) for distinct ``nodes`` (node, x, y): cells of equally many nodes that lie near each other."""
+    strip = cell_nodes * max(1, round(math.sqrt(nodes.count() / cell_nodes)))
+    strips = with_sequence(nodes, ["x", "y", "node"], 0, "place").withColumn("strip", F.floor(F.col("place") / strip))
+    return with_sequence(strips.select("strip", "y", "node"), ["strip", "y", "node"], 0, "place").select(
+        "node", F.floor(F.col("place") / cell_nodes).alias("cell"))
+
+
+def _search(streets: dict, entries) -> dict:
+    """{node: (dist, legs, node before)} from ``entries`` (dist, legs, node) along ``streets`` {u: [(v, w)]}; an entry has itself before."""
+    heap = [(dist, legs, node, node) for dist, legs, node in entries]
+    heapq.heapify(heap)
+    found: dict = {}
+    while heap:
+        dist, legs, node, before = heapq.heappop(heap)
+        if node not in found:
+            found[node] = dist, legs, before
+            for v, w in streets.get(node, ()):
+                if v not in found:
+                    heapq.heappush(heap, (dist + w, legs, v, node))
+    return found
+
+
+def _streets(edges: pd.DataFrame) -> tuple[dict, dict]:
+    """A cell's edges by start node: those that stay (v, w) and those that leave (v, w, next cell)."""
+    inner, leaving = defaultdict(list), defaultdict(list)
+    for u, v, w, cell, v_cell in edges[["u", "v", "w", "cell", "v_cell"]].itertuples(index=False):
+        if cell == v_cell:
+            inner[u].append((v, w))
+        else:
+            leaving[u].append((v, w, v_cell))
+    return inner, leaving
+
+
+STREET_COLUMNS = ["region", "cell", "u", "v", "v_cell", "w"]
+ENTRY_DDL = "region string, cell bigint, origin bigint, node bigint, dist double, legs int, via bigint"
+
+
+def _leave_cell(key, entries: pd.DataFrame, edges: pd.DataFrame) -> pd.DataFrame:
+    """The nodes of other cells that are reached from a cell's entries."""
+    rows = []
+    inner, leaving = _streets(edges) if len(entries) else ({}, {})
+    for origin, own in entries.groupby("origin"):
+        best: dict = {}
+        found = _search(inner, own[["dist", "legs", "node"]].itertuples(index=False, name=None))
+        for u in found.keys() & leaving.keys():
+            for v, w, cell in leaving[u]:
+                best[v] = min(best.get(v, (math.inf,)), (found[u][0] + w, found[u][1] + 1, u, cell))
+        rows += [(key[0], cell, origin, v, dist, legs, u) for v, (dist, legs, u, cell) in best.items()]
+    return pd.DataFrame(rows, columns=[c.split(" ")[0] for c in ENTRY_DDL.split(", ")])
+
+
+def cell_entries(streets: DataFrame, origins: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+    """How each (region, origin) enters cells: node, least distance, cells entered before (legs) and the node before (via).
+
+    ``streets`` has region, cell, u, v, v_cell and w, which is not negative; ``origins`` has region, cell and origin.  An
+    origin enters its own cell via itself.  Of equal distances the one with fewer legs counts, so ways back never go in circles.
     """
-    checkpoint_dir(graph.sparkSession)
-    keys = ["region", "origin", "node"]
-    edges = graph.withColumnRenamed("u", "node").checkpoint(eager=True)
-    state = sources.select("region", "origin", F.col("origin").alias("node"), F.lit(0.0).alias("dist"),
-                           F.lit(None).cast("long").alias("pred"), F.lit(True).alias("fresh")).checkpoint(eager=True)
+    keys = ["region", "cell", "origin", "node"]
+    entries = origins.select("region", "cell", "origin", F.col("origin").alias("node"), F.lit(0.0).alias("dist"), F.lit(0).alias("legs"),
+                             F.col("origin").alias("via"), F.lit(True).alias("fresh")).checkpoint(eager=True)
     for _ in range(max_rounds):
-        frontier = state.where("fresh")
-        reached = frontier.join(edges, ["region", "node"]).select(
-            "region", "origin", F.col("v").alias("node"), (F.col("dist") + F.col("w")).alias("dist"),
-            F.col("node").alias("pred"))
-        best = reached.groupBy(*keys).agg(F.min_by(F.struct("dist", "pred"), F.col("dist")).alias("b")) \
-            .select(*keys, F.col("b.dist").alias("new_dist"), F.col("b.pred").alias("new_pred"))
-        joined = state.join(best, keys, "full_outer")
-        better = F.col("new_dist").isNotNull() & (F.col("dist").isNull() | (F.col("new_dist") < F.col("dist")))
-        state, fresh = checkpoint_counting(joined.select(
-            *keys, F.when(better, F.col("new_dist")).otherwise(F.col("dist")).alias("dist"),
-            F.when(better, F.col("new_pred")).otherwise(F.col("pred")).alias("pred"),
-            better.alias("fresh")), F.col("fresh"))
+        reached = (entries.where("fresh").groupBy("region", "cell").cogroup(streets.groupBy("region", "cell"))
+                   .applyInPandas(_leave_cell, ENTRY_DDL))
+        both = entries.withColumn("fresh", F.lit(False)).unionByName(reached.withColumn("fresh", F.lit(True)))
+        best = both.groupBy(*keys).agg(F.min(F.struct("dist", "legs", "fresh", "via")).alias("b")).select(*keys, "b.*")
+        entries, fresh = checkpoint_counting(best, F.col("fresh"))
         if fresh == 0:
-            return state.drop("fresh")
+            return entries.drop("fresh")
     raise RuntimeError(f"shortest paths did not settle within {max_rounds} rounds")
 
 
-def trace_paths(ends: DataFrame, tree: DataFrame, hops_per_round: int = 16,
-                max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """Node paths from origin to each (region, trip_id, origin, destination) by
-    following predecessors; each job follows ``hops_per_round`` links."""
-    links = tree.select("region", "origin", F.col("node").alias("cur"), F.col("pred").alias("prev"))
-    walk = ends.select("region", "trip_id", "origin", F.col("destination").alias("cur"),
-                       F.array(F.col("destination")).alias("rev")).checkpoint(eager=True)
-    done = None
+LEG_DDL = "region string, trip_id int, origin bigint, node bigint, legs int, dist double, nodes array<bigint>"
+
+
+def _last_leg(key, walks: pd.DataFrame, edges: pd.DataFrame) -> pd.DataFrame:
+    """For walks that end at ``goal`` in a cell: their way through the cell, and the node before it."""
+    rows = []
+    inner = _streets(edges)[0] if len(walks) else {}
+    for trip_id, own in walks.groupby("trip_id"):
+        found = _search(inner, own[["dist", "legs", "node"]].itertuples(index=False, name=None))
+        node = own["goal"].iloc[0]
+        if node in found:
+            dist, legs, before = found[node]
+            way = [node]
+            while before != node:
+                node, before = before, found[before][2]
+                way.append(node)
+            via = own["via"][own["node"] == node].iloc[0]
+            rows.append((key[0], trip_id, own["origin"].iloc[0], via, legs, dist, way[::-1]))
+    return pd.DataFrame(rows, columns=[c.split(" ")[0] for c in LEG_DDL.split(", ")])
+
+
+def trace_paths(trips: DataFrame, entries: DataFrame, streets: DataFrame, cells: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+    """(region, trip_id, dist, path) of every trip (region, trip_id, origin, destination) that can be made, traced back cell by cell."""
+    walks = trips.select("region", "trip_id", "origin", F.col("destination").alias("goal"))
+    legs = None
     for _ in range(max_rounds):
-        for _hop in range(hops_per_round):
-            walk = walk.join(links, ["region", "origin", "cur"], "left").select(
-                "region", "trip_id", "origin",
-                F.coalesce(F.col("prev"), F.col("cur")).alias("cur"),
-                F.when(F.col("prev").isNotNull(), F.concat("rev", F.array("prev"))).otherwise(F.col("rev"))
-                .alias("rev"))
-        walk, open_walks = checkpoint_counting(walk, F.col("cur") != F.col("origin"))
-        finished = walk.where(F.col("cur") == F.col("origin"))
-        done = finished if done is None else done.unionByName(finished)
-        walk = walk.where(F.col("cur") != F.col("origin"))
+        placed = walks.join(cells.withColumnRenamed("node", "goal"), "goal").join(entries, ["region", "cell", "origin"])
+        last, open_walks = checkpoint_counting(
+            placed.groupBy("region", "cell").cogroup(streets.groupBy("region", "cell")).applyInPandas(_last_leg, LEG_DDL), F.col("legs") > 0)
+        legs = last if legs is None else legs.unionByName(last)
         if open_walks == 0:
-            return done.select("region", "trip_id", F.reverse("rev").alias("path"))
+            return legs.groupBy("region", "trip_id").agg(F.max_by("dist", "legs").alias("dist"), F.flatten(F.transform(
+                F.array_sort(F.collect_list(F.struct("legs", "nodes"))), lambda leg: leg["nodes"])).alias("path"))
+        walks = last.where("legs > 0").select("region", "trip_id", "origin", F.col("node").alias("goal"))
     raise RuntimeError(f"paths did not close within {max_rounds} rounds")
 
 
@@ -187,13 +248,20 @@ def routing_graph(clipped: DataFrame) -> DataFrame:
     return clipped.where(F.col("length").isNotNull()).groupBy("region", "u", "v").agg(F.min("length").alias("w"))
 
 
-def shortest_routes(clipped: DataFrame, trips: DataFrame) -> DataFrame:
-    sources = trips.select("region", "origin").distinct()
-    tree = shortest_paths(routing_graph(clipped), sources)
-    reachable = trips.join(tree.select("region", "origin", F.col("node").alias("destination"), "dist"),
-                           ["region", "origin", "destination"])
-    paths = trace_paths(reachable.select("region", "trip_id", "origin", "destination"), tree)
-    return reachable.join(paths, ["region", "trip_id"]).select(
+def shortest_routes(clipped: DataFrame, trips: DataFrame, nodes: DataFrame | None = None, cell_nodes: int = CELL_NODES) -> DataFrame:
+    """The shortest path of every trip that can be made.  With the places of ``nodes`` (node_id, x, y) the search needs fewer rounds."""
+    checkpoint_dir(clipped.sparkSession)
+    ends = clipped.select(F.explode(F.array("u", "v")).alias("node")).distinct()
+    if nodes is None:
+        places = ends.select("node", F.lit(0.0).alias("x"), F.lit(0.0).alias("y"))
+    else:
+        places = ends.join(nodes.select(F.col("node_id").alias("node"), "x", "y").dropDuplicates(["node"]), "node", "left")
+    cells = street_cells(places, cell_nodes).checkpoint(eager=True)
+    streets = (routing_graph(clipped).join(cells.withColumnRenamed("node", "u"), "u")
+               .join(cells.select(F.col("node").alias("v"), F.col("cell").alias("v_cell")), "v").select(*STREET_COLUMNS).checkpoint(eager=True).toDF(*STREET_COLUMNS))
+    origins = trips.select("region", "origin").distinct().join(cells.withColumnRenamed("node", "origin"), "origin")
+    paths = trace_paths(trips, cell_entries(streets, origins), streets, cells)
+    return trips.join(paths, ["region", "trip_id"]).select(
         "region", "trip_id", "dist", "path", (F.size("path") - 1).cast("int").alias("num_stops"),
         "speed_mph", "vehicle_type", "start_time")
 
@@ -237,7 +305,7 @@ def sample_trips_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def _routes(spark, data_dir):
     nodes, clipped = _network(spark, data_dir)
     trips = sample_trips(clipped).checkpoint(eager=True)
-    return nodes, shortest_routes(clipped, trips)
+    return nodes, shortest_routes(clipped, trips, nodes)
 
 
 @spark_job
