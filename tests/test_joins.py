@@ -144,6 +144,23 @@ def test_shortest_routes_match_dijkstra(spark, data_root):
             assert key not in routes
 
 
+def test_routes_need_rounds_for_cells_and_not_for_nodes(spark):
+    """A street of 120 nodes in cells of 30, with a stretch without length both ways."""
+    nodes = spark.range(120).selectExpr("id as node_id", "double(id) as x", "0D as y")
+    there = nodes.where("node_id < 119").selectExpr("'r' as region", "node_id as u", "node_id + 1 as v", "0L as key",
+                                                    "if(node_id between 20 and 70, 0D, 1D) as length")
+    clipped = there.unionByName(there.selectExpr("region", "v as u", "u as v", "key", "length"))
+    trips = spark.createDataFrame([("r", 0, 0, 119), ("r", 1, 100, 25)], "region string, trip_id int, origin bigint, destination bigint")
+    trips = trips.selectExpr("*", "30D as speed_mph", "'car' as vehicle_type", "current_timestamp() as start_time")
+    cells = network.street_cells(nodes.withColumnRenamed("node_id", "node"), 30)
+    assert sorted(r["count"] for r in cells.groupBy("cell").count().collect()) == [30] * 4
+    streets = network.routing_graph(clipped).selectExpr("region", "u div 30 as cell", "u", "v", "v div 30 as v_cell", "w")
+    entries = network.cell_entries(streets, trips.selectExpr("region", "origin div 30 as cell", "origin"), max_rounds=5)
+    assert entries.where("origin = 0 and node = 90").first()["legs"] == 3
+    found = {r["trip_id"]: (r["dist"], r["path"]) for r in network.shortest_routes(clipped, trips, nodes, 30).collect()}
+    assert found == {0: (68.0, list(range(120))), 1: (29.0, list(range(100, 24, -1)))}
+
+
 def test_components_match_union_find(spark):
     edges = [("r", 1, 2), ("r", 2, 3), ("r", 5, 4), ("r", 7, 7), ("s", 1, 9), ("r", 9, 10), ("r", 10, 1)]
     df = spark.createDataFrame(edges, "g string, a bigint, b bigint")
