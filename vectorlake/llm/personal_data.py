@@ -9,24 +9,27 @@ from __future__ import annotations
 
 import hashlib
 import re
+import zlib
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vectorlake.catalog import read_table
-from vectorlake.llm.labelled import within_bytes
-from vectorlake.llm.quality import sigmoid
+from vectorlake.llm.components import saved
 from vectorlake.llm.words import column_bytes, text_chunks
 from vectorlake.session import spark_job
 
 BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = BASE_KINDS + ("email_like", "number_like")
-SAMPLE_DOCUMENTS = 4000     # texts that the trees are fitted on, about
-SAMPLE_BYTES = 16 << 20     # of these texts, at most
-PRECISION = 0.995           # of the selected candidates, on the calibration part of the sample
+ROUNDS = 60                 # trees
+STEPS = 100                 # of a score's unit, between which thresholds lie
+FIT_PARTS = 8               # partitions of the distinct lessons, which every round reads
+PRECISION = 0.995           # of the selected candidates, on the calibration half of the texts
 
 _MAIL_NAME = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -107,81 +110,54 @@ def surely_harmless(text: str, kind: int, start: int, end: int) -> bool:
 
 
 class BoostedTrees:
-    """Gradient boosting of two-level trees on the logistic loss."""
+    """The two-level trees of a fitted model as (feature, cut, low, high), where both sides are (feature, cut, value up to the cut, value above)."""
 
-    def __init__(self, rounds: int = 60, rate: float = 0.3):
-        self.rounds, self.rate = rounds, rate
+    def __init__(self, model: GBTClassificationModel | None = None):
         self.trees: list[tuple[int, float, tuple, tuple]] = []
+        for tree, rate in zip(model.trees, model.treeWeights) if model else ():
+            root = tree._java_obj.rootNode()
+            feature, cut, left, right = _branch(root)
+            self.trees.append((feature, cut, *((k, c, rate * a.prediction(), rate * b.prediction()) for k, c, a, b in (_branch(left), _branch(right)))))
 
-    def fit(self, x: np.ndarray, y: np.ndarray) -> "BoostedTrees":
-        cuts = [np.unique(np.quantile(column, np.linspace(0, 1, 17)[1:-1])) for column in x.T]
-        splits = [(k, c, x[:, k] > c) for k, column in enumerate(cuts) for c in column]
-        sides = np.array([s for _, _, s in splits], np.float64)
-        margin = np.zeros(len(y))
-        for _ in range(self.rounds):
-            p = sigmoid(margin)
-            top = self._stump(splits, sides, y - p, p * (1 - p), np.ones(len(y)))
-            right = x[:, top[0]] > top[1]
-            low, high = (self._stump(splits, sides, y - p, p * (1 - p), part.astype(float)) for part in (~right, right))
-            self.trees.append((top[0], top[1], low, high))
-            margin = self.margin(x, self.trees[-1:]) + margin
-        return self
-
-    def _stump(self, splits, sides, residual, weight, part) -> tuple[int, float, float, float]:
-        """The best split of the rows in ``part``: feature, cut, value up to the cut, value above."""
-        g, h = residual * part, weight * part
-        above, mass = sides @ g, sides @ h
-        below, rest = g.sum() - above, h.sum() - mass
-        best = int(np.argmax(above ** 2 / (mass + 1) + below ** 2 / (rest + 1)))
-        return splits[best][0], splits[best][1], self.rate * below[best] / (rest[best] + 1), self.rate * above[best] / (mass[best] + 1)
-
-    def margin(self, x: np.ndarray, trees: list | None = None) -> np.ndarray:
+    def margin(self, x: np.ndarray) -> np.ndarray:
         total = np.zeros(len(x))
-        for feature, cut, low, high in self.trees if trees is None else trees:
+        for feature, cut, low, high in self.trees:
             leaves = [np.where(x[:, k] > c, b, a) for k, c, a, b in (low, high)]
             total += np.where(x[:, feature] > cut, leaves[1], leaves[0])
         return total
 
 
+def _branch(node) -> tuple:
+    """Feature, cut and both sides of a tree's node; a leaf has itself on both."""
+    if node.getClass().getSimpleName() == "LeafNode":
+        return 0, 0.0, node, node
+    return node.split().featureIndex(), node.split().threshold(), node.leftChild(), node.rightChild()
+
+
+def lessons(text: str) -> list[tuple[list[float], bool]]:
+    """Features of candidates in a text, and whether each is personal.
+
+    The text's fixed formats are rewritten in a looser form or as something harmless.  Candidates on what is still personal
+    are positive, those on what became harmless negative.  Whether a candidate that the text had before is personal is not
+    known: it may be a phone number without country code.  So it is left out unless its form shows that it is harmless.
+    """
+    found = []
+    loose, rewritten = _loosen(text, zlib.crc32(text.encode()) >> 8)
+    base = base_spans(loose)
+    for kind, start, end in candidate_spans(loose):
+        if any(a < end and start < b for _, a, b in base):
+            continue
+        known = [personal for a, b, personal in rewritten if a < end and start < b]
+        if known or surely_harmless(loose, kind, start, end):
+            found.append(([float(f) for f in features(loose, kind, start, end)], any(known)))
+    return found
+
+
 class CandidateJudge:
     """Scores candidate spans and holds each kind's threshold; without training it selects nothing."""
 
-    def __init__(self):
-        self.trees, self.thresholds = BoostedTrees(), {}
-
-    @classmethod
-    def fit(cls, texts: list[str]) -> "CandidateJudge":
-        """Learn from texts whose fixed formats are rewritten in a looser form or as something harmless.
-
-        Candidates on what is still personal are positive, those on what became harmless negative.  Whether a candidate
-        that the text had before is personal is not known: it may be a phone number without country code.  So it is left
-        out unless its form shows that it is harmless.  Of each four texts, two train the trees and two set the thresholds.
-        """
-        judge, rows, marks, parts = cls(), [], [], []
-        for i, text in enumerate(texts):
-            loose, rewritten = _loosen(text, i)
-            base = base_spans(loose)
-            for kind, start, end in candidate_spans(loose):
-                if any(a < end and start < b for _, a, b in base):
-                    continue
-                known = [personal for a, b, personal in rewritten if a < end and start < b]
-                if not known and not surely_harmless(loose, kind, start, end):
-                    continue
-                rows.append(features(loose, kind, start, end))
-                marks.append(any(known))
-                parts.append(i // 2 % 2)
-        x, y, odd = np.array(rows, np.float64), np.array(marks, np.float64), np.array(parts, bool)
-        if len(rows) and len(set(y[~odd].tolist())) == 2:
-            judge.trees.fit(x[~odd], y[~odd])
-            score = judge.trees.margin(x)
-            for kind in (4, 5):
-                own = odd & (x[:, 0] == kind)
-                order = np.argsort(-score[own])
-                right = np.cumsum(y[own][order]) / np.arange(1, len(order) + 1)
-                good = np.flatnonzero(right >= PRECISION)
-                if len(good) and good[-1] >= 10:
-                    judge.thresholds[kind] = float(score[own][order][good[-1]])
-        return judge
+    def __init__(self, trees: BoostedTrees | None = None, thresholds: dict[int, float] | None = None):
+        self.trees, self.thresholds = trees or BoostedTrees(), thresholds or {}
 
     def select(self, text: str, base: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
         """Candidates above their threshold that touch no span of ``base`` nor each other, by kind and start."""
@@ -227,18 +203,44 @@ def _loosen(text: str, salt: int) -> tuple[str, list[tuple[int, int, bool]]]:
     return "".join(out) + text[done:], places
 
 
+def _all_lessons(docs: DataFrame) -> DataFrame:
+    """How often (n) each x and personal occur in the lessons of all texts; half of the texts are for calibration."""
+    def learn(batches):
+        for batch in text_chunks(batches, 0):
+            rows = [(x, personal, zlib.crc32(text.encode()) % 2 == 1) for text in _texts(batch.column(0)) for x, personal in lessons(text)]
+            yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.list_(pa.float64())), *(
+                pa.array([r[k] for r in rows], pa.bool_()) for k in (1, 2))], ["x", "personal", "calibrates"])
+
+    text = F.col("text")
+    return (docs.select("text").filter(text.contains("@") | text.contains("+") | text.rlike("[0-9]{3}"))
+            .mapInArrow(learn, "x array<double>, personal boolean, calibrates boolean")
+            .groupBy("x", "personal", "calibrates").agg(F.count("*").alias("n")))
+
+
 def fit_judge(docs: DataFrame) -> CandidateJudge:
-    """Fit on a bounded sample of the texts with digits or mail addresses, drawn by a hash of their ids and texts.
+    """Fit the trees on one half of all texts and set the thresholds on the other half.
 
-    The share that is drawn follows from a count, so what reaches the caller doesn't grow with the table or its partitions.
+    Equal lessons count as one with a weight.  The caller gets the trees and a count for each step of the score.
     """
-    text = F.col("_text")
-    rows = (docs.select(F.xxhash64("doc_id", "text").alias("_id"), F.col("text").alias("_text"))
-            .filter(text.contains("@") | text.contains("+") | text.rlike("[0-9]{3}")))
-    share = min(1.0, SAMPLE_DOCUMENTS / max(rows.count(), 1))
-    drawn = (rows.filter(F.xxhash64("_id", F.lit(11)) <= int((share - 0.5) * (2**64 - 2**12))).dropDuplicates(["_id"])
-             .withColumn("_all", F.lit(0)))
-    return CandidateJudge.fit([r[0] for r in within_bytes(drawn, "_all", SAMPLE_BYTES).select("_text").collect()])
+    known = saved(_all_lessons(docs).coalesce(FIT_PARTS))
+    learnt = known.filter("not calibrates").select(
+        array_to_vector("x").alias("features"), F.col("personal").cast("double").alias("label"), F.col("n").cast("double").alias("weight"))
+    if learnt.select("label").distinct().count() < 2:
+        return CandidateJudge()
+    trees = BoostedTrees(GBTClassifier(maxDepth=2, maxIter=ROUNDS, stepSize=0.3, maxBins=256, weightCol="weight", seed=1).fit(learnt))
+
+    @F.pandas_udf("long")
+    def step(x: pd.Series) -> pd.Series:
+        return pd.Series(np.floor(trees.margin(np.stack(x)) * STEPS).astype(np.int64)) if len(x) else pd.Series([], dtype="int64")
+
+    steps = (known.filter("calibrates").select(F.col("x")[0].cast("int").alias("kind"), step("x").alias("step"), "personal", "n")
+             .groupBy("kind", "step").agg(F.sum("n").alias("n"), F.sum(F.when(F.col("personal"), F.col("n")).otherwise(0)).alias("right")))
+    thresholds, sums = {}, {}
+    for kind, at, n, right in sorted(steps.collect(), key=lambda r: -r[1]):
+        total, good = sums[kind] = tuple(np.add(sums.get(kind, (0, 0)), (n, right)))
+        if total > 10 and good >= PRECISION * total:
+            thresholds[kind] = at / STEPS
+    return CandidateJudge(trees, thresholds)
 
 
 def _texts(column: pa.Array) -> list[str]:
