@@ -8,7 +8,7 @@ import random
 from tests.geometry_cases import BOWTIE, HOLE, SQUARE, features_df, line, multipolygon, point_distance, polygon, segments_meet
 from vectorlake.catalog import GEOM_DDL
 from vectorlake.functions.planar import orient, point_in_ring
-from vectorlake.operators.topology import dissolve_boundaries, repair_geometries, simplify_layer
+from vectorlake.operators.topology import dissolve_boundaries, repair_geometries, repaired_shapes, simplify_layer
 from vectorlake.operators.validity import invalid_geometries
 
 
@@ -125,3 +125,20 @@ def test_simplified_shapes_keep_their_vertices_close(spark):
         assert max(min(point_distance(p, a, b) for a, b in zip(new, new[1:])) for p in old) <= .001
         assert shape["type"] != "Polygon" or len(new) >= 4
     assert found[len(shapes) - 1].geometry is None
+
+
+def test_repair_reads_its_shapes_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    corners = [(0, 0), (2, 2), (2, 0), (0, 2), (0, 0)]  # a bow tie
+    ring = ", ".join(f"named_struct('x', {x}D, 'y', {y}D, 'z', cast(null as double))" for x, y in corners)
+    shapes = spark.range(20).selectExpr(
+        "id", f"named_struct('type', 'Polygon', 'parts', array(named_struct('dim', 2, 'rings', array(array({ring}))))) as geometry")
+    fixed = repaired_shapes(shapes.mapInArrow(counted, shapes.schema))
+    assert fixed.filter("repaired").count() == 20
+    assert reads.value == 20
