@@ -91,6 +91,14 @@ def test_overlapping_pairs_and_selection_brute_force(spark):
     assert kept == {1, 3, 4, 5, 7}
 
 
+def test_large_boxes_among_small_ones_cover_few_cells(spark):
+    """A made-up layer of tiny boxes in which one box spans the world, and one spans a few of the tiny ones."""
+    tiny = spark.range(400).selectExpr("id", "1L as layer_id", "id * 0.01D as xmin", "0D as ymin", "id * 0.01D + 0.001D as xmax", "0.001D as ymax")
+    large = spark.createDataFrame([(1000, 1, -180.0, -90.0, 180.0, 90.0), (1001, 1, 0.005, -1.0, 0.0305, 1.0)], tiny.schema)
+    pairs = [(r["id_a"], r["id_b"]) for r in spatial_join.box_pairs(tiny.unionByName(large)).collect()]
+    assert sorted(pairs) == sorted([(k, 1000) for k in range(400)] + [(k, 1001) for k in (1, 2, 3)] + [(1000, 1001)])
+
+
 def test_select_matches_serial_loop(spark, data_root):
     raw = _read(spark, data_root, "stored_features")
     pairs = spatial_join.overlapping_pairs(raw).collect()
