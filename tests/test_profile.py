@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.geometry_cases import features_df, point
+from vectorlake.catalog import GEOM_DDL
 from vectorlake.operators import profile
 
 
@@ -176,3 +177,13 @@ def test_numbers_count_by_value(spark):
     assert [r["value"] for r in samples] == [
         "9007199254740992", "9007199254740993", "9007199254740993", "9007199254740992", "1" + "0" * 22,
         "0." + "0" * 19 + "1", "0.00000015", "-0.00012", "0.1", "123456789.125"]
+
+
+def test_cardinality_sketches_of_few_values_are_small_and_exact(spark):
+    """A made-up layer: one attribute with three values, one without any, one with 20,000."""
+    rows = spark.range(20000).selectExpr("id", "1L as layer_id", "to_json(named_struct('few', id % 3, 'many', id), map('ignoreNullFields', 'false')) as p")
+    rows = rows.selectExpr("id", "layer_id", "concat('{\"none\": null, ', substring(p, 2)) as properties", f"cast(null as {GEOM_DDL}) as geometry")
+    found = profile.approx_attribute_cardinality(profile.LayerProfile(rows))
+    assert "hll_sketch_agg" in found._jdf.queryExecution().executedPlan().toString()  # its buffers grow with the values
+    counts = {r["attribute"]: r["distinct_estimate"] for r in found.collect()}
+    assert counts["few"] == 3 and counts["none"] == 0 and counts["many"] == pytest.approx(20000, rel=0.05)
