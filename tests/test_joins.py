@@ -10,7 +10,8 @@ from collections import defaultdict
 import pyarrow.parquet as pq
 import pytest
 
-from tests.geometry_cases import features_df, point_distance, polygon, segments_meet
+from tests.geometry_cases import HOLE, SQUARE, features_df, point_distance, polygon, segments_meet
+from vectorlake.catalog import GEOM_DDL
 from vectorlake.functions import planar
 from vectorlake.operators import network, spatial_join
 
@@ -75,6 +76,19 @@ def _layer_of(data_root):
     return _LAYER_CACHE
 
 
+def test_polygons_keep_clear_of_a_region_s_border_and_holes(spark):
+    """A made-up region of 4 by 4 degrees with a hole of one degree; squares lie in it, near its border, around its hole, in it and outside."""
+    def sq(x, y, s):
+        return polygon([(x, y), (x + s, y), (x + s, y + s), (x, y + s), (x, y)])
+
+    region = spark.createDataFrame([("r", polygon(SQUARE, HOLE), 4326)], f"region string, geometry {GEOM_DDL}, srid int")
+    squares = [sq(3, 3, 0.1), sq(3, 0.00005, 0.1), sq(3, 0.0002, 0.1), sq(0.5, 0.5, 2), sq(1.4, 1.4, 0.1), sq(3.95, 3, 0.1), sq(0.89995, 1.5, 0.1),
+               sq(0.8997, 1.5, 0.1), sq(5, 5, 0.1)]
+    found = spatial_join.polygons_in_boundary(features_df(spark, [(k, 1, s, None) for k, s in enumerate(squares)]),
+                                              spark.createDataFrame([(1, 4326)], "id bigint, srid int"), region)
+    assert sorted((r["id"], r["region"]) for r in found.collect()) == [(0, "r"), (2, "r"), (7, "r")]
+
+
 def test_overlapping_pairs_and_selection_brute_force(spark):
     # Made-up squares: A meets B, B meets C, A does not meet C; D is far; E sits inside F.
     def sq(x, y, s=1.0):
