@@ -104,3 +104,18 @@ def test_centroids_hand_worked(spark):
     assert (c[4]["x"], c[4]["y"]) == pytest.approx((61 / 30, 61 / 30))
     assert (c[5]["x"], c[5]["y"]) == pytest.approx((1.5, 0.5))
     assert c[6]["x"] is None
+
+
+def test_centroids_of_batches_equal_those_of_single_shapes(spark):
+    from vectorlake.functions import geometry as geo
+    from vectorlake.operators.topology import centroids
+    mixed = {"type": "GeometryCollection", "parts": point(9, 9)["parts"] + line((0, 0), (3, 4), (3, 9))["parts"]}
+    many = {"type": "MultiPoint", "parts": point(9, 9)["parts"] + point(2, 3)["parts"]}
+    shapes = [point(1, 2, 9), line((0, 0), (3, 4), (3, 9)), None, polygon(SQUARE, HOLE), polygon(BOWTIE), {"type": "Polygon", "parts": []}, mixed, many,
+              line((1, float("nan")), (2, 2)), multipolygon([SQUARE[::-1], HOLE], [[(12, 0), (13, 0), (13, 1), (12, 0)]]), line((5, 5), (5, 5))]
+    df = features_df(spark, [(k, 1, g, None) for k, g in enumerate(shapes)]).coalesce(1)
+    single = {r["id"]: r["centroid"] for r in geo.with_centroid(df).collect()}
+    found = {r["id"]: r for r in centroids(df).collect()}
+    assert found.keys() == single.keys()
+    for k, c in single.items():
+        assert (found[k]["x"], found[k]["y"]) == ((None, None) if c["x"] is None else pytest.approx((c["x"], c["y"]), rel=1e-12))
