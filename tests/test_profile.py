@@ -187,3 +187,9 @@ def test_cardinality_sketches_of_few_values_are_small_and_exact(spark):
     assert "hll_sketch_agg" in found._jdf.queryExecution().executedPlan().toString()  # its buffers grow with the values
     counts = {r["attribute"]: r["distinct_estimate"] for r in found.collect()}
     assert counts["few"] == 3 and counts["none"] == 0 and counts["many"] == pytest.approx(20000, rel=0.05)
+
+
+def test_clustering_values_are_saved_before_they_are_scaled(spark, small_dir):
+    from vectorlake.operators import insight
+    plan = insight.cluster_inputs_job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "MapInArrow" not in plan and "from_json" not in plan
