@@ -142,3 +142,10 @@ def test_repair_reads_its_shapes_once(spark):
     fixed = repaired_shapes(shapes.mapInArrow(counted, shapes.schema))
     assert fixed.filter("repaired").count() == 20
     assert reads.value == 20
+
+
+def test_outlines_stay_whole_across_batches():
+    import pyarrow as pa
+    from vectorlake.operators.areas import _whole_shapes
+    batches = [pa.record_batch([pa.array(ids, pa.int64())], names=["id"]) for ids in ([1, 1, 2], [2], [], [2, 3], [4, 4], [4], [5])]
+    assert [t["id"].to_pylist() for t in _whole_shapes(batches)] == [[1, 1], [2, 2, 2], [3], [4, 4, 4], [5]]
