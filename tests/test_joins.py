@@ -183,6 +183,24 @@ def test_routes_need_rounds_for_cells_and_not_for_nodes(spark):
     assert found == {0: (68.0, list(range(120))), 1: (29.0, list(range(100, 24, -1)))}
 
 
+def test_regions_are_dissolved_only_for_nodes_on_a_border(spark, monkeypatch):
+    """Two pieces with a shared side at x = 1, the second with a hole, and a region apart."""
+    def ring(x0, y0, x1, y1):
+        return [(x0, y0, None), (x1, y0, None), (x1, y1, None), (x0, y1, None), (x0, y0, None)]
+    pieces = [("a", 4326, ("Polygon", [(2, [ring(0.0, 0.0, 1.0, 1.0)])])), ("b", 4326, ("Polygon", [(2, [ring(5.0, 0.0, 6.0, 1.0)])])),
+              ("a", 4326, ("Polygon", [(2, [ring(1.0, 0.0, 2.0, 1.0), ring(1.4, 0.4, 1.6, 0.6)])]))]
+    boundaries = spark.createDataFrame(pieces, f"region string, srid int, geometry {GEOM_DDL}")
+    places = [(1, 0.5, 0.5), (2, 1.2, 0.5), (3, 1.5, 0.5), (4, 5.5, 0.1), (5, 3.0, 0.5), (5, 3.0, 0.5), (1, 0.5, 0.5), (6, math.nan, 0.5)]
+    seam = [(7, 1.0, 0.5), (8, 2.0, 0.5), (9, 1.0, 0.0), (10, 1.4, 0.5)]
+
+    def inside(rows):
+        nodes = spark.createDataFrame(rows, "node_id long, x double, y double")
+        return sorted(tuple(r) for r in network.nodes_inside(nodes, boundaries).collect())
+    assert inside(places + seam) == [("a", 1), ("a", 2), ("a", 7), ("b", 4)]
+    monkeypatch.setattr(network, "region_table", None)
+    assert inside(places) == [("a", 1), ("a", 2), ("b", 4)]
+
+
 def test_components_match_union_find(spark):
     edges = [("r", 1, 2), ("r", 2, 3), ("r", 5, 4), ("r", 7, 7), ("s", 1, 9), ("r", 9, 10), ("r", 10, 1)]
     df = spark.createDataFrame(edges, "g string, a bigint, b bigint")

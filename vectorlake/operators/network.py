@@ -21,9 +21,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vectorlake import catalog
+from vectorlake.functions import crs
 from vectorlake.functions import geometry as geo
 from vectorlake.functions.draws import unit_draw
-from vectorlake.operators.spatial_join import REGION_CELL, region_table
+from vectorlake.functions.segments import ring_segments
+from vectorlake.operators.spatial_join import REGION_CELL, cells_of_box, region_table
 from vectorlake.plans.store import with_sequence
 from vectorlake.session import checkpoint_counting, checkpoint_dir, spark_job
 
@@ -32,18 +34,61 @@ SEED = 42
 VEHICLES = ("car", "truck", "bike")
 METRES_PER_MILE = 1609.34
 MAX_ROUNDS = 100000
+BORDER_SHARE = 2.0**-22  # of a region's extent; dissolving moves borders by less
 CELL_NODES = 2000  # so many nodes are searched in one go
 START = "2026-01-01 00:00:00"
 
 
-def nodes_inside(nodes: DataFrame, boundaries: DataFrame, cell: float = REGION_CELL) -> DataFrame:
-    """(region, node_id) for street nodes strictly inside a dissolved region."""
-    pts = nodes.where(geo.is_finite(F.col("x")) & geo.is_finite(F.col("y"))).withColumn(
-        "cell", F.struct(F.floor(F.col("x") / cell).cast("long").alias("cx"),
-                         F.floor(F.col("y") / cell).cast("long").alias("cy")))
+def _cell_at(cell: float) -> F.Column:
+    return F.struct(F.floor(F.col("x") / cell).cast("long").alias("cx"), F.floor(F.col("y") / cell).cast("long").alias("cy"))
+
+
+def _inside_outlines(nodes: DataFrame, boundaries: DataFrame, cell: float) -> DataFrame:
+    """(region, node_id) of nodes strictly inside the dissolved regions."""
     regions = region_table(boundaries, cell)
     inside = geo.point_in_area(F.col("x"), F.col("y"), F.col("rsegs"))
-    return pts.join(regions, "cell").where(inside).select("region", "node_id").distinct()
+    return nodes.withColumn("cell", _cell_at(cell)).join(regions, "cell").where(inside).select("region", "node_id")
+
+
+def _piece_sides(boundaries: DataFrame) -> DataFrame:
+    """region, piece (a polygon of its boundary), s (a segment) and width: so near to a segment, a place may be on the border."""
+    shapes = boundaries.select(F.struct("region", F.monotonically_increasing_id().alias("row")).alias("_key"),
+                               crs.to_lonlat(F.col("geometry"), F.col("srid")).alias("geometry"))
+    sides = ring_segments(shapes, "_key").selectExpr("_key.region", "struct(_key.row, part) as piece", "s").checkpoint()
+    widths = sides.groupBy("region").agg(F.expr(
+        f"greatest(max(s.ax) - min(s.ax), max(s.ay) - min(s.ay)) * {BORDER_SHARE}D + max(abs(s.ax) + abs(s.ay)) * 1e-14D").alias("width"))
+    return sides.join(widths, "region")
+
+
+def nodes_inside(nodes: DataFrame, boundaries: DataFrame, cell: float = REGION_CELL) -> DataFrame:
+    """(region, node_id) for street nodes strictly inside a dissolved region.
+
+    A node inside one of a region's pieces is inside the region.  Regions are dissolved only for nodes on the border of a
+    piece, which may run through the region.
+    """
+    checkpoint_dir(nodes.sparkSession)
+    places = nodes.where(geo.is_finite(F.col("x")) & geo.is_finite(F.col("y"))).select("node_id", "x", "y").distinct()
+    sides = _piece_sides(boundaries)
+    pieces = sides.groupBy("region", "piece").agg(F.expr("min(least(s.ax, s.bx) - width)").alias("x0"), F.expr("min(least(s.ay, s.by) - width)").alias("y0"),
+                                                  F.expr("max(greatest(s.ax, s.bx) + width)").alias("x1"), F.expr("max(greatest(s.ay, s.by) + width)").alias("y1"))
+    pieces = pieces.select("region", "piece", F.explode(cells_of_box(F.col("x0"), F.col("y0"), F.col("x1"), F.col("y1"), cell)).alias("cell"))
+    rows = sides.selectExpr("piece", "s", "width", f"explode(sequence(cast(floor((least(s.ay, s.by) - width) / {cell}D) as long), "
+                            f"cast(floor((greatest(s.ay, s.by) + width) / {cell}D) as long))) as row")
+    met = places.withColumn("cell", _cell_at(cell)).join(pieces, "cell").withColumn("row", F.col("cell.cy")).join(rows, ["piece", "row"])
+    crossed = "(s.ay > y) != (s.by > y) and x - s.ax < try_divide((s.bx - s.ax) * (y - s.ay), s.by - s.ay)"
+    close = ("abs((s.bx - s.ax) * (y - s.ay) - (s.by - s.ay) * (x - s.ax)) <= width * hypot(s.bx - s.ax, s.by - s.ay)"
+             " and x between least(s.ax, s.bx) - width and greatest(s.ax, s.bx) + width"
+             " and y between least(s.ay, s.by) - width and greatest(s.ay, s.by) + width")
+    by_piece = met.groupBy("node_id", "x", "y", "region", "piece").agg(
+        F.expr(f"count_if({crossed}) % 2 = 1").alias("within"), F.expr(f"count_if({close}) > 0").alias("close"))
+    judged, unclear = checkpoint_counting(by_piece.groupBy("node_id", "x", "y", "region").agg(
+        F.expr("bool_or(within and not close)").alias("inside"), F.bool_or("close").alias("close")), F.col("close") & ~F.col("inside"))
+    inside = judged.where("inside").select("region", "node_id")
+    if unclear:
+        on_border = judged.where("close and not inside").select("node_id", "x", "y", F.col("region").alias("of"))
+        regions = boundaries.join(on_border.select(F.col("of").alias("region")).distinct(), "region", "left_semi")
+        inside = inside.union(_inside_outlines(on_border, regions, cell).distinct())
+    return inside.distinct()
 
 
 def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
