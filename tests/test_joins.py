@@ -201,6 +201,12 @@ def test_regions_are_dissolved_only_for_nodes_on_a_border(spark, monkeypatch):
     assert inside(places) == [("a", 1), ("a", 2), ("b", 4)]
 
 
+def test_long_chains_take_few_component_rounds(spark):
+    chain = spark.range(3000).selectExpr("'r' as g", "id as a", "id + 1 as b")
+    found = network.connected_components(chain.where("a != 2000"), max_rounds=4).groupBy("comp").count().collect()
+    assert {r["comp"]: r["count"] for r in found} == {0: 2001, 2001: 1000}
+
+
 def test_components_match_union_find(spark):
     edges = [("r", 1, 2), ("r", 2, 3), ("r", 5, 4), ("r", 7, 7), ("s", 1, 9), ("r", 9, 10), ("r", 10, 1)]
     df = spark.createDataFrame(edges, "g string, a bigint, b bigint")

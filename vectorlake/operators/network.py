@@ -16,6 +16,7 @@ import heapq
 import math
 from collections import defaultdict
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -91,14 +92,30 @@ def nodes_inside(nodes: DataFrame, boundaries: DataFrame, cell: float = REGION_C
     return inside.distinct()
 
 
+def _stars(batches):
+    """What the edges (g, a, b) of a partition join, as edges from each smallest node."""
+    batches = list(batches)
+    for g, own in pd.concat(batches).groupby("g") if batches else ():
+        nodes, ends = np.unique(own[["a", "b"]].to_numpy().T, return_inverse=True)
+        a, b = ends.reshape(2, -1)
+        low = np.arange(len(nodes))
+        while (low[a] != low[b]).any():
+            np.minimum.at(low, np.maximum(low[a], low[b]), np.minimum(low[a], low[b]))
+            while (low != low[low]).any():
+                low = low[low]
+        rest = low != np.arange(len(nodes))
+        yield pd.DataFrame({"g": g, "a": nodes[low[rest]], "b": nodes[rest]})
+
+
 def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """(g, node, comp) for undirected edges (g, a, b): comp is the smallest node
     of the node's weakly connected component within group g."""
     spark = edges.sparkSession
     checkpoint_dir(spark)
     nodes = edges.select("g", F.col("a").alias("node")).union(edges.select("g", F.col("b").alias("node"))).distinct()
-    e, n_edges = checkpoint_counting(edges.where(F.col("a") != F.col("b")).select(
-        "g", F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), F.lit(True))
+    # Neighbours often have numbers near each other: joining them within partitions first leaves few rounds.
+    pairs = edges.where(F.col("a") != F.col("b")).select("g", F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    e, n_edges = checkpoint_counting(pairs.repartitionByRange("g", "a").mapInPandas(_stars, pairs.schema).distinct(), F.lit(True))
     for _ in range(max_rounds):
         both = e.select("g", F.col("a").alias("u"), F.col("b").alias("v")).union(
             e.select("g", F.col("b").alias("u"), F.col("a").alias("v")))
