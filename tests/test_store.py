@@ -9,10 +9,11 @@ import random
 import pytest
 
 from vectorlake.catalog import GEOM_DDL
+from vectorlake.operators import insight
 from vectorlake.operators.insight import kmeans_all_layers
 from vectorlake.plans import ingest
 from vectorlake.plans.store import STORE_TABLES, LayerStore, layer_documents, reset_tables, with_sequence
-from vectorlake.session import scratch_path
+from vectorlake.session import checkpoint_counting, scratch_path
 
 
 @pytest.mark.parametrize("mode", ["truncate", "reset"])
@@ -53,6 +54,29 @@ def test_every_vector_is_with_its_nearest_centre(spark):
             assert math.dist(v, centres[layer, label]) ** 2 <= nearest * (1 + 1e-6) + 1e-18
 
 
+def test_clustering_rounds_return_sums_and_leave_out_settled_layers(spark, monkeypatch):
+    """Layer 1 lies in several blocks and layers 2 to 40 in one each; all get the clusters of plain Lloyd rounds."""
+    monkeypatch.setattr(insight, "checkpoint_counting", lambda df, condition: rounds.append(kept := checkpoint_counting(df, condition)) or kept)
+    rounds: list = []
+    draw = random.Random(7)
+    rows = [(1 if i < 900 else 2 + i % 39, i, [draw.gauss(i % 5, 0.7), draw.gauss(i % 3, 0.7)]) for i in range(2000)]
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 250)
+    try:
+        vectors = spark.createDataFrame(rows, "layer_id long, id long, v array<double>")
+        labels = {(r.layer_id, r.id): r.label for r in kmeans_all_layers(vectors).collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert labels.keys() == {(layer, i) for layer, i, _ in rows}
+    for layer in range(1, 41):
+        own = [(i, v) for of, i, v in rows if of == layer]
+        centres = {k: [sum(x) / len(x) for x in zip(*(v for i, v in own if labels[layer, i] == k))] for k in {labels[layer, i] for i, _ in own}}
+        assert len(centres) == 5
+        for i, v in own:
+            assert math.dist(v, centres[labels[layer, i]]) ** 2 <= min(math.dist(v, c) ** 2 for c in centres.values()) * (1 + 1e-6)
+    assert rounds[0][0].count() == 40 and rounds[0][1] < 8 and rounds[-1][1] == 0
+    assert all(kept.count() == before for (_, before), (kept, _) in zip(rounds, rounds[1:]))
+
+
 def test_numbers_follow_the_order_without_gaps(spark):
     rows = spark.range(0, 1000, numPartitions=7).selectExpr("id", "(id * 37) % 1000 as place")
     got = with_sequence(rows, ["place"], 5, "n").collect()
