@@ -9,10 +9,11 @@ from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.geometry_cases import features_df, point
 from vectorlake.catalog import GEOM_DDL
-from vectorlake.operators import profile
+from vectorlake.operators import insight, profile
 
 
 def _load_json(text):
@@ -193,3 +194,11 @@ def test_clustering_values_are_saved_before_they_are_scaled(spark, small_dir):
     from vectorlake.operators import insight
     plan = insight.cluster_inputs_job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "MapInArrow" not in plan and "from_json" not in plan
+
+
+def test_names_count_only_the_values_of_the_best_attribute(spark, small_dir, monkeypatch):
+    counted, column_modes = [], profile.column_modes
+    monkeypatch.setattr(profile, "column_modes", lambda p: counted.append(p.values) or column_modes(p))
+    names = insight.suggest_layer_name_job(spark, small_dir).collect()
+    per_layer = counted[0].groupBy("layer_id").agg(F.count_distinct("attribute").alias("n")).collect()
+    assert len(names) >= len(per_layer) > 0 and {r["n"] for r in per_layer} == {1}
